@@ -27,15 +27,12 @@ def distinct_dates(pub: DataFrame) -> DataFrame:
 def published_null_profile(pub: DataFrame) -> DataFrame:
     """Number of rows and of NULL values for each age column."""
     aggs = [F.count(F.lit(1)).alias("n_rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(c) for c in AGE_COLUMNS]
+    aggs += [F.expr(f"count_if(`{c}` IS NULL) AS `{c}`") for c in AGE_COLUMNS]
     one = pub.agg(*aggs)
-    return one.select(
-        F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column"), F.col("n_rows").cast("bigint").alias("n_rows"),
-                     F.col(c).cast("bigint").alias("n_null"))
-            for c in AGE_COLUMNS
-        ]))
-    )
+    pairs = ", ".join(
+        f"named_struct('column', '{c}', 'n_rows', cast(n_rows AS bigint), 'n_null', cast(`{c}` AS bigint))"
+        for c in AGE_COLUMNS)
+    return one.select(F.expr(f"inline(array({pairs}))"))
 
 
 def month_coverage(pub: DataFrame) -> DataFrame:

@@ -164,7 +164,8 @@ def revision_conflicts(cands: DataFrame, pub: DataFrame) -> DataFrame:
     cross the join, as one array per row.
     """
     stored = pub.select("date", "region", "gender",
-                        F.array(*[F.col(f"age_{a}").cast("bigint") for a in AGES]).alias("stored"))
+                        F.expr("array(" + ", ".join(f"cast(age_{a} AS bigint)" for a in AGES) + ")")
+                        .alias("stored"))
     j = cands.join(stored, ["date", "region", "gender"], "inner")
     diffs = F.zip_with("counts", "stored",
                        lambda c, s: F.when(s.isNotNull() & (c != s), F.abs(c - s)))

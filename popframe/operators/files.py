@@ -231,5 +231,5 @@ def to_published_shape(resolved: DataFrame) -> DataFrame:
     """Resolved rows in the published table's wide shape (age_0 .. age_100)."""
     return resolved.select(
         "date", "region", "gender",
-        *[F.get(F.col("counts"), a).alias(c) for a, c in zip(AGES, AGE_COLUMNS)],
+        *[F.expr(f"counts[{a}] AS {c}") for a, c in zip(AGES, AGE_COLUMNS)],
     )

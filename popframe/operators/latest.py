@@ -17,12 +17,13 @@ from popframe.functions.numbers import ratio_half_up, rounded_int_ratio
 from popframe.operators.wide import (
     age_group_label,
     age_sums_by,
+    ages_array,
     band_columns,
-    count_or_zero,
+    bands_cover_all_ages,
     explode_ages,
     row_total,
 )
-from popframe.schema import AGE_COLUMNS, AGES, BANDS, FEMALE, MALE
+from popframe.schema import AGES, BANDS, FEMALE, MALE
 
 
 def newest_month(pub: DataFrame) -> DataFrame:
@@ -59,11 +60,11 @@ def row_total_population(pub: DataFrame) -> DataFrame:
 def age_band_counts(pub: DataFrame, bands: Sequence = BANDS) -> DataFrame:
     """Band sums and total of every stored row."""
     cols = band_columns(bands)
-    return pub.select(
-        "date", "region", "gender",
-        *[c.alias(name) for name, c in cols.items()],
-        row_total().alias("all"),
-    )
+    out = pub.select("date", "region", "gender", *[c.alias(name) for name, c in cols.items()])
+    if bands_cover_all_ages(bands):
+        total = sum((F.col(name) for name in cols), F.lit(0).cast("bigint"))
+        return out.withColumn("all", total)
+    return out.withColumn("all", row_total())
 
 
 def region_totals(pub: DataFrame) -> DataFrame:
@@ -90,6 +91,9 @@ def latest_band_sums(pub: DataFrame, bands: Sequence = BANDS) -> DataFrame:
     """Per region of M: child, adult, elder and all, summed over its M rows."""
     cols = band_columns(bands)
     aggs = [F.sum(c).alias(name) for name, c in cols.items()]
+    if bands_cover_all_ages(bands):
+        sums = latest_rows(pub).groupBy("region").agg(*aggs)
+        return sums.withColumn("all", sum((F.col(name) for name in cols), F.lit(0).cast("bigint")))
     return latest_rows(pub).groupBy("region").agg(*aggs, F.sum(row_total()).alias("all"))
 
 
@@ -189,7 +193,7 @@ def median_age_from_counts(counts: F.Column, total: F.Column) -> F.Column:
 def median_age_by_region(pub: DataFrame) -> DataFrame:
     """Newest month's median single age of each region's population."""
     profile = age_profile_by(pub, "region")
-    counts = F.array(*[F.col(c) for c in AGE_COLUMNS])
+    counts = ages_array()
     total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, y: a + y)
     return profile.select(
         "region",
@@ -199,21 +203,26 @@ def median_age_by_region(pub: DataFrame) -> DataFrame:
 
 
 def gender_gap_by_age(pub: DataFrame) -> DataFrame:
-    """Newest month's male and female population at each age, and the gap."""
-    g = F.col("gender")
-    rows = latest_rows(pub)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for c in AGE_COLUMNS:
-        aggs.append(F.sum(F.when(g == F.lit(MALE), count_or_zero(c)).otherwise(F.lit(0))).alias(f"m_{c}"))
-        aggs.append(F.sum(F.when(g == F.lit(FEMALE), count_or_zero(c)).otherwise(F.lit(0))).alias(f"f_{c}"))
-    one = rows.agg(*aggs).where(F.col("n") > 0)
-    pairs = F.array(*[
-        F.struct(F.lit(a).alias("age"), F.col(f"m_{c}").alias("male"), F.col(f"f_{c}").alias("female"))
-        for a, c in zip(AGES, AGE_COLUMNS)
-    ])
-    return one.select(F.inline(pairs)).select(
-        F.col("age").cast("int"), F.col("male").cast("bigint"), F.col("female").cast("bigint"),
-        (F.col("male") - F.col("female")).cast("bigint").alias("gap"),
+    """Newest month's male and female population at each age, and the gap.
+
+    The per-gender age sums (one small row per gender) are aggregated
+    first; other gender values are ignored.  101 rows whenever M exists.
+    """
+    profile = age_profile_by(pub, "gender").where(F.col("gender").isin(MALE, FEMALE))
+    long = explode_ages(profile, ["gender"])
+    per_age = long.groupBy("age").agg(
+        F.sum(F.when(F.col("gender") == F.lit(MALE), F.col("population")).otherwise(F.lit(0))).alias("male"),
+        F.sum(F.when(F.col("gender") == F.lit(FEMALE), F.col("population")).otherwise(F.lit(0))).alias("female"),
+    )
+    # Ages come from the newest month's rows; with M present but no 男 or 女
+    # rows, every age still appears with zeros.
+    ages = latest_rows(pub).limit(1).select(F.explode(F.sequence(F.lit(AGES[0]), F.lit(AGES[-1]))).alias("age"))
+    full = ages.join(per_age, "age", "left")
+    return full.select(
+        F.col("age").cast("int"),
+        F.coalesce(F.col("male"), F.lit(0)).cast("bigint").alias("male"),
+        F.coalesce(F.col("female"), F.lit(0)).cast("bigint").alias("female"),
+        (F.coalesce(F.col("male"), F.lit(0)) - F.coalesce(F.col("female"), F.lit(0))).cast("bigint").alias("gap"),
     )
 
 

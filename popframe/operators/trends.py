@@ -17,11 +17,12 @@ from popframe.functions.numbers import ratio_half_up
 from popframe.operators.latest import median_age_from_counts
 from popframe.operators.wide import (
     age_sums_by,
+    ages_array,
     band_columns,
     row_total,
     weighted_age_sum,
 )
-from popframe.schema import AGE_COLUMNS, BANDS, REGION_NAME_HEADER
+from popframe.schema import BANDS, REGION_NAME_HEADER
 
 
 def monthly_totals(pub: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -135,7 +136,7 @@ def approx_median_age_by_month(pub: DataFrame) -> DataFrame:
     aggregation pass with map-side partial sums.
     """
     sums = age_sums_by(pub, ["date"])
-    counts = F.array(*[F.col(c) for c in AGE_COLUMNS])
+    counts = ages_array()
     total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, y: a + y)
     return sums.select(
         "date", total.alias("population"),
@@ -150,7 +151,7 @@ def cohort_net_change(pub: DataFrame) -> DataFrame:
     is "100 and over", so it gains both the 99 and the 100 cohorts.
     """
     sums = age_sums_by(pub, ["region", "date"])
-    counts = F.array(*[F.col(c) for c in AGE_COLUMNS])
+    counts = ages_array()
     now = sums.select("region", "date", counts.alias("now"))
     before = sums.select(
         "region",

@@ -9,8 +9,6 @@ end, from the already small aggregate.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
 from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,14 +21,26 @@ def age_col(age: int) -> str:
     return AGE_COLUMNS[age]
 
 
+def _zero_sql(name: str) -> str:
+    return f"coalesce(cast(`{name}` as bigint), 0L)"
+
+
 def count_or_zero(name: str) -> Column:
     """A stored count as BIGINT with NULL as 0 (INT addition would overflow)."""
-    return F.coalesce(F.col(name).cast("bigint"), F.lit(0).cast("bigint"))
+    return F.expr(_zero_sql(name))
+
+
+def age_range_sum_sql(lo: int, hi: int) -> str:
+    return "(" + " + ".join(_zero_sql(age_col(a)) for a in range(lo, hi + 1)) + ")"
 
 
 def age_range_sum(lo: int, hi: int) -> Column:
-    """Sum of a row's counts for ages lo .. hi inclusive, NULL as 0."""
-    return reduce(add, [count_or_zero(age_col(a)) for a in range(lo, hi + 1)])
+    """Sum of a row's counts for ages lo .. hi inclusive, NULL as 0.
+
+    Built as one SQL expression string: a single call into the JVM instead
+    of hundreds of small Column operations.
+    """
+    return F.expr(age_range_sum_sql(lo, hi))
 
 
 def row_total() -> Column:
@@ -43,20 +53,27 @@ def band_columns(bands: Sequence = BANDS) -> dict[str, Column]:
     return {short: age_range_sum(lo, hi) for _, short, lo, hi in bands}
 
 
+def bands_cover_all_ages(bands: Sequence = BANDS) -> bool:
+    """True when the bands tile ages 0 .. 100 without gap or overlap."""
+    spans = sorted((lo, hi) for _, _, lo, hi in bands)
+    return (spans[0][0] == AGES[0] and spans[-1][1] == AGES[-1]
+            and all(a[1] + 1 == b[0] for a, b in zip(spans, spans[1:])))
+
+
 def weighted_age_sum() -> Column:
     """Sum over ages a of a * count(a) for one row (age 100 counts as 100)."""
-    return reduce(add, [count_or_zero(age_col(a)) * F.lit(a) for a in AGES if a > 0])
+    return F.expr(" + ".join(f"{a}L * {_zero_sql(age_col(a))}" for a in AGES if a > 0))
 
 
 def age_sums_by(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """One row per group with the per-age sums, NULL as 0, named age_0 .. age_100."""
     keys = list(keys)
-    aggs = [F.sum(count_or_zero(c)).alias(c) for c in AGE_COLUMNS]
+    aggs = [F.expr(f"sum({_zero_sql(c)}) AS `{c}`") for c in AGE_COLUMNS]
     return df.groupBy(*keys).agg(*aggs)
 
 
-def ages_array(prefix_cols: Sequence[str] = AGE_COLUMNS) -> Column:
-    return F.array(*[F.col(c) for c in prefix_cols])
+def ages_array(cols: Sequence[str] = AGE_COLUMNS) -> Column:
+    return F.expr("array(" + ", ".join(f"`{c}`" for c in cols) + ")")
 
 
 def explode_ages(df: DataFrame, keys: Sequence[str], value: str = "population",

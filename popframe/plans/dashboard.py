@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from popframe.operators import latest, trends
-from popframe.operators.wide import row_total
-from popframe.schema import AGE_COLUMNS
+from popframe.operators.wide import ages_array, row_total
 from popframe.sources.tables import published_population
 
 
@@ -34,7 +33,7 @@ def home_sections(pub: DataFrame, n: int = 12) -> DataFrame:
         F.to_json(F.struct(
             F.date_format("date", "yyyy-MM-dd").alias("date"), "gender",
             row_total().alias("total_population"),
-            F.array(*[F.col(c) for c in AGE_COLUMNS]).alias("ages"),
+            ages_array().alias("ages"),
         )).alias("payload"),
     )
     regions = pub.select("region").distinct().select(

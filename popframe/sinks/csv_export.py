@@ -18,7 +18,7 @@ def write_clean_csv(cleaned_wide: DataFrame, out_dir: str) -> None:
     total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, x: a + x)
     out = cleaned_wide.select(
         "source_id", "file_name", "line_no", "region", "gender", total.alias("總計"),
-        *[F.get(F.col("counts"), a).alias(f"{a}歲") for a in AGES],
+        *[F.expr(f"counts[{a}] AS `{a}歲`") for a in AGES],
     )
     (out.repartition("source_id", "file_name")
         .sortWithinPartitions("source_id", "file_name", "line_no")
