@@ -12,15 +12,15 @@ from popframe.operators.files import FILE_KEY, LINE_KEY
 from popframe.schema import AGES, MAX_GENDER_LENGTH, MAX_REGION_LENGTH
 
 
-def scan_rows(parsed: DataFrame, flags: DataFrame) -> DataFrame:
+def scan_rows(status: DataFrame) -> DataFrame:
     """Raw data rows with file identity, row order and the file's own layout.
 
-    One row per distinct line from line 2 on; region and gender exactly as
-    written (NULL when absent); ``cells`` holds the fields after gender,
-    padded with NULL to the header's width minus two and never truncated.
+    ``status`` is ``files.line_status`` output.  One row per distinct line
+    from line 2 on; region and gender exactly as written (NULL when
+    absent); ``cells`` holds the fields after gender, padded with NULL to
+    the header's width minus two and never truncated.
     """
-    j = parsed.where(F.col("line_no") >= 2).join(
-        flags.select(*FILE_KEY, "has_total", "header_width"), FILE_KEY, "inner")
+    j = status.where(F.col("status") != "header")
     cells = F.slice(F.col("fields"), 3, F.greatest(F.col("n_fields") - 2, F.lit(0)))
     pad = F.greatest(F.col("header_width") - 2 - F.size(cells), F.lit(0))
     padded = F.concat(cells, F.array_repeat(F.lit(None).cast("string"), pad))

@@ -41,8 +41,16 @@ LINE_KEY = ["source_id", "file_name", "line_no"]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop exact re-listings of a file: one row per (source_id, file_name, line_no)."""
-    return lines.dropDuplicates(LINE_KEY)
+    """Drop exact re-listings of a file: one row per (source_id, file_name, line_no).
+
+    Rows sharing that key are exact copies, so a plain ``distinct`` over the
+    stored columns is the same as keeping one per key.  Unlike
+    ``dropDuplicates`` (which keeps ``first(line)``, a variable-width
+    buffer that forces a sort-based aggregate) it runs as a hash aggregate,
+    and its map-side partial step collapses a file listed many times
+    before anything is shuffled.
+    """
+    return lines.select(*LINE_KEY, "line", "landed_at").distinct()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -69,6 +77,17 @@ def _number_below(text: Column, threshold: int) -> Column:
     return F.coalesce(value < F.lit(threshold), F.lit(False))
 
 
+def _first_with(flag: Column, where: Column) -> Column:
+    """Per file, ``flag`` of the lowest line_no among rows matching ``where``.
+
+    Packs (line_no, flag) into one BIGINT and takes the minimum, so the
+    aggregate keeps a fixed-width buffer (hash aggregation, map-side
+    partial aggregation) instead of sorting rows to find the first.
+    """
+    packed = F.col("line_no").cast("bigint") * F.lit(2) + F.coalesce(flag, F.lit(False)).cast("bigint")
+    return F.min(F.when(where, packed))
+
+
 def file_flags(parsed: DataFrame, shift_threshold: int = SHIFT_THRESHOLD) -> DataFrame:
     """One row per file with its layout and repair flags.
 
@@ -82,32 +101,38 @@ def file_flags(parsed: DataFrame, shift_threshold: int = SHIFT_THRESHOLD) -> Dat
       its total position: the totals were left out and every count sits one
       column to the left.  An unparseable cell does not flag.
     * month – last day of the ROC month opening the file name, else NULL.
+
+    Every aggregate has a fixed-width buffer, so this is one hash
+    aggregation with partial aggregation before the shuffle.
     """
     data = _is_data()
+    header = F.col("line_no") == 1
     gender = strip_ws(F.get(F.col("fields"), 1))
-    third = F.get(F.col("fields"), 2)
+    is_subtotal_row = F.coalesce(gender == F.lit(SUBTOTAL), F.lit(False))
+    small_third = _number_below(F.get(F.col("fields"), 2), shift_threshold)
     per_file = parsed.groupBy(*FILE_KEY).agg(
         F.max("landed_at").alias("landed_at"),
-        F.min_by("fields", F.when(F.col("line_no") == 1, F.lit(1))).alias("header"),
+        F.max(F.when(header, strip_ws(F.get(F.col("fields"), 2)) == F.lit(TOTAL_HEADER))).alias("has_total"),
+        F.max(F.when(header, F.col("n_fields"))).alias("header_width"),
         F.count_if(data).cast("int").alias("n_rows"),
         F.count_distinct(F.when(data, strip_ws(F.get(F.col("fields"), 0)))).cast("int").alias("n_regions"),
-        F.min_by(gender, F.when(data, F.col("line_no"))).alias("first_gender"),
-        F.min_by(third, F.when(data, F.col("line_no"))).alias("first_third"),
-        F.min_by(third, F.when(data & ~F.coalesce(gender == F.lit(SUBTOTAL), F.lit(False)),
-                                F.col("line_no"))).alias("first_detail_third"),
+        _first_with(is_subtotal_row, data).alias("first_is_subtotal"),
+        _first_with(small_third, data).alias("first_small_third"),
+        _first_with(small_third, data & ~is_subtotal_row).alias("detail_small_third"),
     )
-    has_total = F.coalesce(strip_ws(F.get(F.col("header"), 2)) == F.lit(TOTAL_HEADER), F.lit(False))
-    subtotal = F.coalesce(
-        (F.col("first_gender") == F.lit(SUBTOTAL)) & (F.col("n_rows") != F.col("n_regions") * 2),
-        F.lit(False))
-    probe = F.when(F.col("subtotal"), F.col("first_detail_third")).otherwise(F.col("first_third"))
+
+    def odd(name: str) -> Column:
+        return F.coalesce(F.col(name) % 2 == 1, F.lit(False))
+
+    subtotal = odd("first_is_subtotal") & (F.col("n_rows") != F.col("n_regions") * 2)
+    probe = F.when(F.col("subtotal"), odd("detail_small_third")).otherwise(odd("first_small_third"))
     return (per_file
-            .withColumn("has_total", has_total)
+            .withColumn("has_total", F.coalesce(F.col("has_total"), F.lit(False)))
             .withColumn("subtotal", subtotal)
-            .withColumn("shifted", F.col("has_total") & _number_below(probe, shift_threshold))
+            .withColumn("shifted", F.col("has_total") & probe)
             .select(*FILE_KEY, "landed_at", "has_total", "n_rows", "n_regions", "subtotal",
                     "shifted", roc_month_end(F.col("file_name")).alias("month"),
-                    F.coalesce(F.size("header"), F.lit(0)).cast("int").alias("header_width")))
+                    F.coalesce(F.col("header_width"), F.lit(0)).cast("int").alias("header_width")))
 
 
 def with_flags(parsed: DataFrame, flags: DataFrame) -> DataFrame:
@@ -131,16 +156,21 @@ def _is_dropped_subtotal() -> Column:
 
 
 def line_status(flagged: DataFrame) -> DataFrame:
-    """Classify every data line (line 2 on) of the flagged lines.
-
-    status is 'bad_month', 'bad_width', 'subtotal_dropped' or 'ok', the
-    first that applies in that order.
+    """Classify every line of the flagged lines.
+
+    status is 'header' for line 1; data lines get 'bad_month',
+    'bad_width', 'subtotal_dropped' or 'ok', the first that applies in that
+    order.  Consumers select by status.  The header test is part of the
+    status rather than a filter on line_no: such a filter would be pushed
+    into one branch's scan, and the line-level and the per-file branches
+    would then no longer share one shuffle of the de-duplicated lines.
     """
-    status = (F.when(F.col("month").isNull(), F.lit("bad_month"))
+    status = (F.when(F.col("line_no") < 2, F.lit("header"))
+              .when(F.col("month").isNull(), F.lit("bad_month"))
               .when(~_width_ok(), F.lit("bad_width"))
               .when(_is_dropped_subtotal(), F.lit("subtotal_dropped"))
               .otherwise(F.lit("ok")))
-    return flagged.where(F.col("line_no") >= 2).withColumn("status", status)
+    return flagged.withColumn("status", status)
 
 
 def repaired_cell(age: Column) -> Column:

@@ -35,8 +35,7 @@ def cleaned_wide(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def scan_monthly_csv(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every landed file's data rows with file identity, order and own layout."""
-    parsed, flags = _parsed_and_flags(spark, table_dir)
-    return q.scan_rows(parsed, flags)
+    return q.scan_rows(_status(spark, table_dir))
 
 
 def file_repair_flags(spark: SparkSession, table_dir: str) -> DataFrame:
