@@ -147,7 +147,11 @@ def source_freshness(flags: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(cands: DataFrame) -> DataFrame:
-    """Keys delivered by more than one file, and how many distinct versions."""
+    """Keys delivered by more than one file, and how many distinct versions.
+
+    One grouped aggregation per key: distinct files and distinct count
+    vectors are counted exactly, the landing times summarised.
+    """
     per_key = cands.groupBy("date", "region", "gender").agg(
         F.count_distinct("source_id", "file_name").cast("int").alias("n_files"),
         F.count_distinct("counts").cast("int").alias("n_versions"),
