@@ -164,3 +164,94 @@ def test_resolved_and_duplicates(spark, request, brute, tables):
                          min(r["landed_at"] for r in rs), max(r["landed_at"] for r in rs)))
     got = sorted(rows_of_spark(census.duplicate_deliveries(spark, table_dir)), key=repr)
     assert_same(got, _sorted(want))
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_repair_report(spark, request, brute, tables):
+    table_dir = request.getfixturevalue(tables)
+    _, fl, _ = brute(table_dir)
+    want = {}
+    for pass_name, flag in (("subtotal", "subtotal"), ("shift", "shifted")):
+        files = sorted({f["file_name"] for f in fl.values() if f[flag]})
+        want[pass_name] = (len([f for f in fl.values() if f[flag]]), files)
+    got = {r["pass"]: (r.n_files, list(r.files)) for r in census.repair_report(spark, table_dir).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_late_files_and_freshness(spark, request, brute, tables):
+    import datetime as dt
+
+    table_dir = request.getfixturevalue(tables)
+    _, fl, _ = brute(table_dir)
+    want_late = []
+    for f in fl.values():
+        if f["month"] is None:
+            continue
+        midnight = dt.datetime(f["month"].year, f["month"].month, f["month"].day, tzinfo=dt.timezone.utc)
+        days = (f["landed_at"] - midnight) // dt.timedelta(days=1)
+        if days > 45:
+            want_late.append((f["source_id"], f["file_name"], f["month"], f["landed_at"], days))
+    got = sorted(rows_of_spark(census.late_files(spark, table_dir)), key=repr)
+    assert_same(got, _sorted(want_late))
+
+    per_source = defaultdict(list)
+    for f in fl.values():
+        per_source[f["source_id"]].append(f)
+    want_fresh = []
+    for sid, fs in per_source.items():
+        months = sorted({f["month"] for f in fs if f["month"] is not None})
+        if months:
+            span = (months[-1].year * 12 + months[-1].month) - (months[0].year * 12 + months[0].month) + 1
+            missing = span - len(months)
+        else:
+            missing = 0
+        want_fresh.append((sid, len({f["file_name"] for f in fs}), len(months),
+                           months[-1] if months else None, max(f["landed_at"] for f in fs), missing))
+    got = sorted(rows_of_spark(census.source_freshness(spark, table_dir)), key=repr)
+    assert_same(got, _sorted(want_fresh))
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_revision_conflicts(spark, request, brute, tables):
+    import pyarrow.parquet as pq
+
+    table_dir = request.getfixturevalue(tables)
+    _, _, rows = brute(table_dir)
+    stored = {}
+    for r in pq.read_table(f"{table_dir}/published_population.parquet").to_pylist():
+        stored[(r["date"], r["region"], r["gender"])] = [r[f"age_{a}"] for a in range(101)]
+    want = []
+    for r in rows:
+        if r["bad_key"]:
+            continue
+        s = stored.get((r["date"], r["region"], r["gender"]))
+        if s is None:
+            continue
+        diffs = [abs(c - v) for c, v in zip(r["counts"], s) if v is not None and c != v]
+        if diffs:
+            want.append((r["source_id"], r["file_name"], r["line_no"], r["date"], r["region"],
+                         r["gender"], len(diffs), sum(diffs)))
+    got = sorted(rows_of_spark(census.revision_conflicts(spark, table_dir)), key=repr)
+    assert_same(got, _sorted(want))
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_detect_spikes(spark, request, brute, tables):
+    table_dir = request.getfixturevalue(tables)
+    _, _, rows = brute(table_dir)
+    series = defaultdict(list)
+    for (date, region, gender), r in bf.resolved(rows).items():
+        series[(region, gender)].append((date, r["counts"]))
+    want = []
+    k, min_jump = 5, 50
+    for (region, gender), points in series.items():
+        points.sort()
+        for i in range(1, len(points) - 1):
+            for age in range(101):
+                p, v, n = points[i - 1][1][age], points[i][1][age], points[i + 1][1][age]
+                if p > 0 and n > 0 and (v > k * max(p, n) or k * v < min(p, n)) \
+                        and abs(v - (p + n) / 2) >= min_jump:
+                    want.append((points[i][0], region, gender, age, v, p, n, (p + n) / 2))
+    got = sorted(rows_of_spark(census.detect_spikes(spark, table_dir)), key=repr)
+    assert_same(got, _sorted(want))
