@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from popframe.functions.dates import roc_month_end
 from popframe.functions.names import normalize_gender, normalize_region
 from popframe.functions.numbers import NUMBER_PATTERN, parse_count
-from popframe.functions.text import clean_line, split_csv_fields, strip_ws
+from popframe.functions.text import WHITESPACE, clean_line, split_csv_fields, strip_ws
 from popframe.schema import (
     AGE_COLUMNS,
     AGES,
@@ -191,14 +191,52 @@ def repaired_cell(age: Column) -> Column:
     return F.when(F.col("shifted"), in_shifted).otherwise(raw)
 
 
+# Joins the count cells of a line for array-level parsing; a control
+# character that cannot be part of a number.
+_CELL_SEP = "\u0001"
+
+
+def _counts_by_cell() -> Column:
+    """Counts for ages 0 .. 100, parsing each repaired cell on its own."""
+    return F.transform(F.sequence(F.lit(AGES[0]), F.lit(AGES[-1])),
+                       lambda a: parse_count(repaired_cell(a)))
+
+
+def _counts_by_array(cells: Column) -> Column:
+    """Counts parsed for a whole array of cells at once (unshifted rows).
+
+    The cells are joined into one string; one regex pass strips white
+    space around every cell, commas are removed, and any character that
+    cannot belong to an ASCII number is replaced, so the array cast to
+    DECIMAL accepts exactly the finite decimal numbers.  The casts are
+    element-wise (invalid cells become NULL, then 0) and run in generated
+    code, unlike a per-cell lambda.
+    """
+    ws = WHITESPACE
+    joined = F.array_join(cells, _CELL_SEP)
+    trimmed = strip_ws(F.regexp_replace(joined, f"[{ws}]*{_CELL_SEP}[{ws}]*", _CELL_SEP))
+    no_commas = F.replace(trimmed, F.lit(","), F.lit(""))
+    ascii_only = F.regexp_replace(no_commas, f"[^\\u0021-\\u007E{_CELL_SEP}]", "x")
+    parts = F.split(ascii_only, _CELL_SEP)
+    numbers = parts.try_cast("array<decimal(38,18)>").try_cast("array<bigint>")
+    zeros = F.transform(numbers, lambda x: F.coalesce(x, F.lit(0).cast("bigint")))
+    padded = F.concat(zeros, F.array_repeat(F.lit(0).cast("bigint"),
+                                            F.greatest(F.lit(len(AGES)) - F.size(zeros), F.lit(0))))
+    return padded
+
+
 def counts_array() -> Column:
     """ARRAY<BIGINT> of the counts for ages 0 .. 100 (missing or invalid as 0).
 
-    One lambda over the ages keeps the generated code of the stage small
-    (101 unrolled parse expressions exceed the JVM's method size limit).
+    Unshifted rows take the array-level parse.  Shifted rows (rare), rows
+    without any count cell, and rows whose cells contain the joining
+    character take the cell-by-cell lambda, which states the rule directly.
     """
-    return F.transform(F.sequence(F.lit(AGES[0]), F.lit(AGES[-1])),
-                       lambda a: parse_count(repaired_cell(a)))
+    start = F.when(F.col("has_total"), F.lit(4)).otherwise(F.lit(3))
+    cells = F.slice(F.col("fields"), start, len(AGES))
+    usable = (~F.col("shifted") & (F.size(cells) > 0)
+              & ~F.array_join(cells, "").contains(_CELL_SEP))
+    return F.when(usable, _counts_by_array(cells)).otherwise(_counts_by_cell())
 
 
 def clean_rows(flagged_status: DataFrame) -> DataFrame:

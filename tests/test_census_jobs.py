@@ -32,7 +32,7 @@ def _sorted(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize("tables", TABLES + ["sf01"])
 def test_file_repair_flags(spark, request, brute, tables):
     table_dir = request.getfixturevalue(tables)
     _, fl, _ = brute(table_dir)
@@ -43,7 +43,7 @@ def test_file_repair_flags(spark, request, brute, tables):
     assert_same(sorted(got, key=repr), want)
 
 
-@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize("tables", TABLES + ["sf01"])
 def test_cleaned_rows(spark, request, brute, tables):
     table_dir = request.getfixturevalue(tables)
     _, _, rows = brute(table_dir)
@@ -64,7 +64,7 @@ def test_clean_monthly_files_is_long_form(spark, request, brute, tables):
     assert (stats[2], stats[3]) == (0, 100)
 
 
-@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize("tables", TABLES + ["sf01"])
 def test_quarantine_bad_files(spark, request, brute, tables):
     table_dir = request.getfixturevalue(tables)
     files, fl, _ = brute(table_dir)

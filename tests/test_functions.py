@@ -83,3 +83,34 @@ def test_ratio_half_up(spark, num, den, scale, factor, expected):
     df = spark.createDataFrame([(num, den)], "n bigint, d bigint")
     got = df.select(ratio_half_up(F.col("n"), F.col("d"), scale, factor=factor)).first()[0]
     assert got == expected
+
+
+# Awkward count cells (made up for the test) and the value each must parse to.
+AWKWARD_CELLS = [
+    ("203,455", 203455), (" 12 ", 12), ("　7", 7), ("12.7", 12), ("1e3", 1000), ("-5", -5),
+    ("-", 0), ("", 0), ("NaN", 0), ("abc", 0), ("12d", 0), ("１２", 0), ("1 2", 0),
+    ("\x0212", 0), ("1e30", 0), ("+.5", 0), ("5.", 5), ("Infinity", 0), ("…", 0),
+    ("N/A", 0), (" 1,234 ", 1234), ("\t-12.9\t", -12), ("0", 0),
+]
+
+
+@pytest.mark.parametrize("has_total", [True, False])
+def test_array_parse_matches_cell_rule(spark, has_total):
+    from popframe.operators.files import counts_array
+
+    cells = [c for c, _ in AWKWARD_CELLS]
+    expected = [v for _, v in AWKWARD_CELLS] + [0] * (101 - len(AWKWARD_CELLS))
+    fields = ["桃園區", "男"] + (["999"] if has_total else []) + cells
+    df = spark.createDataFrame(
+        [(fields, has_total, False, len(fields))],
+        "fields array<string>, has_total boolean, shifted boolean, header_width int")
+    assert df.select(counts_array()).first()[0] == expected
+
+
+def test_cells_holding_the_join_character_take_the_cell_rule(spark):
+    from popframe.operators.files import counts_array
+
+    fields = ["桃園區", "男", "1\x012", "7"]
+    df = spark.createDataFrame([(fields, False, False, 4)],
+                               "fields array<string>, has_total boolean, shifted boolean, header_width int")
+    assert df.select(counts_array()).first()[0] == [0, 7] + [0] * 99
