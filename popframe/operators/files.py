@@ -194,6 +194,9 @@ def repaired_cell(age: Column) -> Column:
 # Joins the count cells of a line for array-level parsing; a control
 # character that cannot be part of a number.
 _CELL_SEP = "\u0001"
+# Control characters other than the joining one: the decimal cast would
+# silently trim them, while a cell holding one is not a number.
+_CONTROLS = "".join(chr(c) for c in range(32) if c != 1)
 
 
 def _counts_by_cell() -> Column:
@@ -202,41 +205,31 @@ def _counts_by_cell() -> Column:
                        lambda a: parse_count(repaired_cell(a)))
 
 
-def _counts_by_array(cells: Column) -> Column:
-    """Counts parsed for a whole array of cells at once (unshifted rows).
+def counts_array() -> Column:
+    """ARRAY<BIGINT> of the counts for ages 0 .. 100 (missing or invalid as 0).
 
-    The cells are joined into one string; one regex pass strips white
-    space around every cell, commas are removed, and any character that
-    cannot belong to an ASCII number is replaced, so the array cast to
-    DECIMAL accepts exactly the finite decimal numbers.  The casts are
-    element-wise (invalid cells become NULL, then 0) and run in generated
-    code, unlike a per-cell lambda.
+    Most rows hold plain ASCII cells without padding.  For those (in files
+    that are not shifted) the cells are joined, commas dropped, split and
+    cast as one array: the element-wise DECIMAL cast accepts exactly the
+    finite decimal numbers and leaves other cells NULL (then 0).  Whether a
+    row qualifies is decided without regular expressions: no white space
+    or control character (``translate`` removes none) and no non-ASCII
+    character (as many bytes as characters).  Every other row takes the
+    cell-by-cell rule, which states it directly.
     """
-    ws = WHITESPACE
+    start = F.when(F.col("has_total"), F.lit(4)).otherwise(F.lit(3))
+    cells = F.slice(F.col("fields"), start, len(AGES))
     joined = F.array_join(cells, _CELL_SEP)
-    trimmed = strip_ws(F.regexp_replace(joined, f"[{ws}]*{_CELL_SEP}[{ws}]*", _CELL_SEP))
-    no_commas = F.replace(trimmed, F.lit(","), F.lit(""))
-    ascii_only = F.regexp_replace(no_commas, f"[^\\u0021-\\u007E{_CELL_SEP}]", "x")
-    parts = F.split(ascii_only, _CELL_SEP)
+    parts = F.split(F.replace(joined, F.lit(","), F.lit("")), _CELL_SEP)
+    plain = (~F.col("shifted") & (F.size(cells) > 0)
+             & (F.length(F.translate(joined, WHITESPACE + _CONTROLS, "")) == F.length(joined))
+             & (F.length(joined) == F.octet_length(joined))
+             & (F.size(parts) == F.size(cells)))
     numbers = parts.try_cast("array<decimal(38,18)>").try_cast("array<bigint>")
     zeros = F.transform(numbers, lambda x: F.coalesce(x, F.lit(0).cast("bigint")))
     padded = F.concat(zeros, F.array_repeat(F.lit(0).cast("bigint"),
                                             F.greatest(F.lit(len(AGES)) - F.size(zeros), F.lit(0))))
-    return padded
-
-
-def counts_array() -> Column:
-    """ARRAY<BIGINT> of the counts for ages 0 .. 100 (missing or invalid as 0).
-
-    Unshifted rows take the array-level parse.  Shifted rows (rare), rows
-    without any count cell, and rows whose cells contain the joining
-    character take the cell-by-cell lambda, which states the rule directly.
-    """
-    start = F.when(F.col("has_total"), F.lit(4)).otherwise(F.lit(3))
-    cells = F.slice(F.col("fields"), start, len(AGES))
-    usable = (~F.col("shifted") & (F.size(cells) > 0)
-              & ~F.array_join(cells, "").contains(_CELL_SEP))
-    return F.when(usable, _counts_by_array(cells)).otherwise(_counts_by_cell())
+    return F.when(plain, padded).otherwise(_counts_by_cell())
 
 
 def clean_rows(flagged_status: DataFrame) -> DataFrame:
