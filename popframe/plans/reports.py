@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popframe.operators import catalog, latest, trends
+from popframe.operators import catalog, completeness, latest, trends
 from popframe.operators.wide import explode_ages
 from popframe.sources.tables import published_population
 
@@ -30,6 +30,28 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest.latest_snapshot(_pub(spark, table_dir))
 
 
+def latest_for_gender(spark: SparkSession, table_dir: str, gender: str | None = None) -> DataFrame:
+    """Newest month's rows of one gender (default: the first in selector order)."""
+    pub = _pub(spark, table_dir)
+    if gender is None:
+        first = pub.select("gender").distinct().orderBy(F.col("gender").desc()).limit(1).collect()
+        gender = first[0][0] if first else ""
+    return latest.latest_for_gender(pub, gender)
+
+
+def latest_for_region(spark: SparkSession, table_dir: str, region: str | None = None) -> DataFrame:
+    """Newest month's rows of one region (default: the region with most rows)."""
+    pub = _pub(spark, table_dir)
+    if region is None:
+        region = busiest_region(pub) or ""
+    return latest.latest_for_region(pub, region)
+
+
+def fill_missing_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table with each observed month's region x gender grid completed."""
+    return completeness.fill_missing_rows(_pub(spark, table_dir))
+
+
 def row_total_population(spark: SparkSession, table_dir: str) -> DataFrame:
     """Total population of every stored row."""
     return latest.row_total_population(_pub(spark, table_dir))

@@ -10,6 +10,7 @@ read is not, and is never done here.
 from __future__ import annotations
 
 from typing import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,3 +59,29 @@ def append_absent_files(rows: DataFrame, path: str, file_key: Sequence[str] = ("
                         partition_by: Sequence[str] = ()) -> int:
     """Append rows of files not stored at ``path`` yet (a whole file at a time)."""
     return append_absent(rows, path, file_key, partition_by)
+
+
+def _bare_path(location: str) -> str:
+    """The path part of a location, without scheme or authority."""
+    parsed = urlparse(location)
+    return (parsed.path if parsed.scheme else location).rstrip("/")
+
+
+def create_table_if_absent(spark: SparkSession, path: str, schema: str) -> None:
+    """Create an empty Parquet table with ``schema`` unless one exists."""
+    if not table_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+
+
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("date",)) -> None:
+    """Write ``df`` as the whole table at ``path``, partitioned by month.
+
+    The destination must not be one of ``df``'s own inputs: overwriting a
+    folder that is being read loses the data, so that case is refused.
+    """
+    target = _bare_path(path)
+    for source in df.inputFiles():
+        src = _bare_path(source)
+        if src == target or src.startswith(target + "/"):
+            raise ValueError(f"refusing to overwrite {path}: it is an input of the data being written")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
