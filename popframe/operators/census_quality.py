@@ -182,6 +182,41 @@ def revision_conflicts(cands: DataFrame, pub: DataFrame) -> DataFrame:
     ).where(F.col("n_diff_ages") > 0)
 
 
+def _neighbours(resolved: DataFrame) -> DataFrame:
+    w = Window.partitionBy("region", "gender").orderBy("date")
+    return resolved.withColumn("prev", F.lag("counts").over(w)).withColumn("next", F.lead("counts").over(w))
+
+
+def _spike_test(v, p, n, k: int, min_jump: int):
+    high = v > F.lit(k) * F.greatest(p, n)
+    low = F.lit(k) * v < F.least(p, n)
+    far = F.abs(v * 2 - (p + n)) >= F.lit(2 * min_jump)
+    return p.isNotNull() & n.isNotNull() & (p > 0) & (n > 0) & (high | low) & far
+
+
+def repair_spikes(resolved: DataFrame, k: int = 5, min_jump: int = 50) -> DataFrame:
+    """Resolved rows with every spike replaced by the mean of its neighbours.
+
+    The mean is rounded half up to a whole count.  ``n_repaired`` tells
+    how many ages of the row were replaced.  Same window as
+    ``detect_spikes``: one pass over each (region, gender) series.
+    """
+    t = _neighbours(resolved)
+    fixed = F.transform(
+        F.sequence(F.lit(0), F.lit(len(AGES) - 1)),
+        lambda a: F.when(
+            _spike_test(F.get(F.col("counts"), a), F.get(F.col("prev"), a),
+                        F.get(F.col("next"), a), k, min_jump),
+            F.floor((F.get(F.col("prev"), a) + F.get(F.col("next"), a) + F.lit(1)) / F.lit(2)).cast("bigint"),
+        ).otherwise(F.get(F.col("counts"), a)),
+    )
+    out = t.withColumn("repaired", fixed)
+    n_fixed = F.size(F.filter(F.arrays_zip("counts", "repaired"),
+                              lambda z: z["counts"] != z["repaired"]))
+    cols = [c for c in resolved.columns if c != "counts"]
+    return out.select(*cols, F.col("repaired").alias("counts"), n_fixed.cast("int").alias("n_repaired"))
+
+
 def detect_spikes(resolved: DataFrame, k: int = 5, min_jump: int = 50) -> DataFrame:
     """Counts far above or below both neighbouring months of their series.
 
@@ -190,12 +225,7 @@ def detect_spikes(resolved: DataFrame, k: int = 5, min_jump: int = 50) -> DataFr
     over (region, gender) by date, which moves whole count arrays; only the
     flagged ages are turned into rows.
     """
-    w = Window.partitionBy("region", "gender").orderBy("date")
-    t = resolved.select(
-        "date", "region", "gender", "counts",
-        F.lag("counts").over(w).alias("prev"),
-        F.lead("counts").over(w).alias("next"),
-    ).where(F.col("prev").isNotNull() & F.col("next").isNotNull())
+    t = _neighbours(resolved).where(F.col("prev").isNotNull() & F.col("next").isNotNull())
     triples = F.transform(
         F.sequence(F.lit(0), F.lit(len(AGES) - 1)),
         lambda a: F.struct(
@@ -205,16 +235,9 @@ def detect_spikes(resolved: DataFrame, k: int = 5, min_jump: int = 50) -> DataFr
             F.get(F.col("next"), a).alias("next_value"),
         ),
     )
-
-    def is_spike(x):
-        v, p, n = x["value"], x["prev_value"], x["next_value"]
-        high = v > F.lit(k) * F.greatest(p, n)
-        low = F.lit(k) * v < F.least(p, n)
-        far = F.abs(v * 2 - (p + n)) >= F.lit(2 * min_jump)
-        return (p > 0) & (n > 0) & (high | low) & far
-
-    spikes = t.select("date", "region", "gender",
-                      F.inline(F.filter(triples, is_spike)))
+    flagged = F.filter(triples, lambda x: _spike_test(x["value"], x["prev_value"], x["next_value"],
+                                                      k, min_jump))
+    spikes = t.select("date", "region", "gender", F.inline(flagged))
     return spikes.select(
         "date", "region", "gender", F.col("age").cast("int"),
         F.col("value").cast("bigint"), F.col("prev_value").cast("bigint"),

@@ -112,6 +112,17 @@ def ingest_monthly_files(spark: SparkSession, table_dir: str) -> DataFrame:
     return files.to_published_shape(resolved_facts(spark, table_dir))
 
 
+def ingest_spike_repaired(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Resolved deliveries in the published shape, mistyped spikes repaired.
+
+    ``n_repaired`` counts the ages of each row that were replaced by the
+    rounded mean of the neighbouring months.
+    """
+    repaired = q.repair_spikes(resolved_facts(spark, table_dir))
+    return files.to_published_shape(repaired).join(
+        repaired.select("date", "region", "gender", "n_repaired"), ["date", "region", "gender"])
+
+
 def new_published_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Resolved rows whose key is not yet published: what the next load appends.
 

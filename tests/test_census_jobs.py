@@ -255,3 +255,27 @@ def test_detect_spikes(spark, request, brute, tables):
                     want.append((points[i][0], region, gender, age, v, p, n, (p + n) / 2))
     got = sorted(rows_of_spark(census.detect_spikes(spark, table_dir)), key=repr)
     assert_same(got, _sorted(want))
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_spike_repair_replaces_exactly_the_spikes(spark, request, brute, tables):
+    table_dir = request.getfixturevalue(tables)
+    spikes = {(r.date, r.region, r.gender, r.age): r.replacement
+              for r in census.detect_spikes(spark, table_dir).collect()}
+    resolved = {(r.date, r.region, r.gender): list(r.counts)
+                for r in census.resolved_facts(spark, table_dir).collect()}
+    repaired = census.ingest_spike_repaired(spark, table_dir).collect()
+    assert len(repaired) == len(resolved)
+    for r in repaired:
+        before = resolved[(r.date, r.region, r.gender)]
+        n = 0
+        for a in range(101):
+            key = (r.date, r.region, r.gender, a)
+            if key in spikes:
+                assert r[f"age_{a}"] == int(spikes[key] + 0.5)
+                n += 1
+            else:
+                assert r[f"age_{a}"] == before[a]
+        assert r.n_repaired == sum(1 for a in range(101)
+                                   if (r.date, r.region, r.gender, a) in spikes
+                                   and int(spikes[(r.date, r.region, r.gender, a)] + 0.5) != before[a])
