@@ -72,6 +72,20 @@ def page_link_changes(pages: DataFrame) -> DataFrame:
             .select("url", "page_id", "fetched_at", "previous_link", "newest_link"))
 
 
+def latest_crawls(pages: DataFrame) -> DataFrame:
+    """Each page url's latest crawl (greatest fetched_at, ties: greater page_id).
+
+    The choice is an aggregate over the small (url, fetched_at, page_id)
+    columns, partially aggregated before the shuffle, so a page crawled
+    very often costs one candidate per task; only the chosen crawls' HTML
+    is then read, through a semi-join on page_id.
+    """
+    chosen = (pages.groupBy("url")
+              .agg(F.max(F.struct("fetched_at", "page_id")).alias("m"))
+              .select(F.col("m.page_id").alias("page_id")))
+    return pages.join(chosen, "page_id", "left_semi")
+
+
 def pending_downloads(pages: DataFrame, log: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Links of each page's latest crawl whose file has not landed yet.
 
@@ -79,8 +93,7 @@ def pending_downloads(pages: DataFrame, log: DataFrame, landed_files: DataFrame)
     link has landed when one of its successful responses announced a file
     name that landed under the page's dataset.
     """
-    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    latest = (pages.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
+    latest = latest_crawls(pages)
     links = latest.select(
         "url", "page_id", "dataset_id",
         F.posexplode(extract_content_urls("html")).alias("pos", "raw"),
