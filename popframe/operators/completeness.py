@@ -1,6 +1,6 @@
 """Month-level completeness of the published table.
 
-Two repairs the dashboard's caveats call for: dropping months known to be
+Two repairs for known publication problems: dropping months known to be
 unusable (leaving absent months as gaps, never as zeros), and completing
 each observed month's region x gender grid with explicit, flagged rows.
 """

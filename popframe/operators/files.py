@@ -2,8 +2,7 @@
 
 Landed CSV files are stored one physical line per row (source_id,
 file_name, line_no, line, landed_at).  A file is one (source_id,
-file_name).  Everything here is a set-based rewrite of the per-file repair
-loop of a notebook workflow:
+file_name).  Every repair is a set-based step over all files at once:
 
 1. ``parse_lines``   – drop exact re-listings, strip BOM/CR, split fields.
 2. ``file_flags``    – one aggregation per file: header layout, row and
