@@ -69,3 +69,15 @@ def test_clean_csv_round_trip(spark, sf001, tmp_path):
     got = back.agg(F.sum(age_sum), F.sum(F.col("總計").cast("bigint"))).first()
     want = cleaned.agg(F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, x: a + x))).first()[0]
     assert got[0] == want and got[1] == want
+
+
+def test_backup_matches_reference_sql(spark, sf001, tmp_path):
+    from popframe.plans import reference_sql
+    from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
+
+    spark.conf.set("popframe.output.dir", str(tmp_path))
+    try:
+        got = rows_of_spark(loads.backup_repaired_files(spark, sf001))
+    finally:
+        spark.conf.unset("popframe.output.dir")
+    assert_same(got, rows_of_duck(duck(sf001), reference_sql.load("backup_repaired_files")))
