@@ -52,15 +52,21 @@ def download_manifest(pages: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def download_failures(log: DataFrame) -> DataFrame:
-    """Links none of whose requests succeeded, with attempts and last status."""
+    """Links none of whose requests succeeded, with attempts and last status.
+
+    The latest request (ties: greatest status) is found with one BIGINT
+    maximum of microseconds * 1000 + status (HTTP statuses are below 1000),
+    a fixed-width buffer that keeps the aggregate hash-based.
+    """
+    packed = F.unix_micros("requested_at") * F.lit(1000) + F.col("status").cast("bigint")
     per = log.groupBy("url").agg(
         F.count(F.lit(1)).cast("int").alias("n_attempts"),
         F.count_if(F.col("status") == 200).alias("n_ok"),
-        F.max(F.struct("requested_at", "status")).alias("last"),
+        F.max(packed).alias("last"),
     )
     return per.where(F.col("n_ok") == 0).select(
-        "url", "n_attempts", F.col("last.status").cast("int").alias("last_status"),
-        F.col("last.requested_at").alias("last_requested_at"))
+        "url", "n_attempts", (F.col("last") % 1000).cast("int").alias("last_status"),
+        F.timestamp_micros(F.expr("last div 1000")).alias("last_requested_at"))
 
 
 def page_link_changes(pages: DataFrame) -> DataFrame:
