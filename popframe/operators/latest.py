@@ -216,7 +216,7 @@ def gender_gap_by_age(pub: DataFrame) -> DataFrame:
     )
     # Ages come from the newest month's rows; with M present but no 男 or 女
     # rows, every age still appears with zeros.
-    ages = latest_rows(pub).limit(1).select(F.explode(F.sequence(F.lit(AGES[0]), F.lit(AGES[-1]))).alias("age"))
+    ages = newest_month(pub).select(F.explode(F.sequence(F.lit(AGES[0]), F.lit(AGES[-1]))).alias("age"))
     full = ages.join(per_age, "age", "left")
     return full.select(
         F.col("age").cast("int"),
