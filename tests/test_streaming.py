@@ -67,9 +67,11 @@ def test_stream_over_table_folder_matches_batch_resolution(spark, sf001):
     assert got == expected_totals(spark.read.parquet(f"{sf001}/census_lines.parquet"))
 
 
-def test_stream_result_matches_reference_sql(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_stream_result_matches_reference_sql(spark, request, tables):
     from popframe.plans import reference_sql
     from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
-    got = rows_of_spark(mt.stream_monthly_totals(spark, sf001))
-    assert_same(got, rows_of_duck(duck(sf001), reference_sql.load("stream_monthly_totals")))
+    table_dir = request.getfixturevalue(tables)
+    got = rows_of_spark(mt.stream_monthly_totals(spark, table_dir))
+    assert_same(got, rows_of_duck(duck(table_dir), reference_sql.load("stream_monthly_totals")))
