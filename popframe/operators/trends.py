@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from popframe.functions.dates import month_index
@@ -53,13 +53,15 @@ def last_12_overall(pub: DataFrame, n: int = 12) -> DataFrame:
     return last_n(monthly_totals(pub), None, n).select("date", "monthly_total")
 
 
-def region_trend_series(pub: DataFrame, region: str, n: int = 12) -> DataFrame:
+def region_trend_series(pub: DataFrame, region, n: int = 12) -> DataFrame:
     """One region's rows of last_12_by_region, numbered oldest first.
 
-    The region filter is pushed below the window and the aggregate down to
-    the scan, so only that region's rows are read.
+    ``region`` is a name or a Column (such as a scalar subquery).  A
+    literal region filter is pushed below the window and the aggregate down
+    to the scan, so only that region's rows are read.
     """
-    series = last_12_by_region(pub, n).where(F.col("region") == F.lit(region))
+    target = region if isinstance(region, Column) else F.lit(region)
+    series = last_12_by_region(pub, n).where(F.col("region") == target)
     w = Window.partitionBy("region").orderBy("date")
     return series.withColumn("ordinal", F.row_number().over(w).cast("int"))
 

@@ -34,8 +34,7 @@ def latest_for_gender(spark: SparkSession, table_dir: str, gender: str | None =
     """Newest month's rows of one gender (default: the first in selector order)."""
     pub = _pub(spark, table_dir)
     if gender is None:
-        first = pub.select("gender").distinct().orderBy(F.col("gender").desc()).limit(1).collect()
-        gender = first[0][0] if first else ""
+        return latest.latest_rows(pub).where(F.col("gender") == pub.select(F.max("gender")).scalar())
     return latest.latest_for_gender(pub, gender)
 
 
@@ -43,7 +42,7 @@ def latest_for_region(spark: SparkSession, table_dir: str, region: str | None =
     """Newest month's rows of one region (default: the region with most rows)."""
     pub = _pub(spark, table_dir)
     if region is None:
-        region = busiest_region(pub) or ""
+        return latest.latest_rows(pub).where(F.col("region") == busiest_region(pub))
     return latest.latest_for_region(pub, region)
 
 
@@ -150,19 +149,21 @@ def last_12_overall(spark: SparkSession, table_dir: str) -> DataFrame:
     return trends.last_12_overall(_pub(spark, table_dir))
 
 
-def busiest_region(pub: DataFrame) -> str | None:
-    """The region with the most rows (ties: smallest name); one small aggregate."""
-    row = (pub.groupBy("region").count()
-           .orderBy(F.col("count").desc(), F.col("region")).limit(1).collect())
-    return row[0][0] if row else None
+def busiest_region(pub: DataFrame):
+    """The region with the most rows (ties: smallest name), as a scalar subquery.
+
+    Evaluated inside the job's own plan (a top-1 over per-region counts),
+    so building the job runs nothing on the cluster.
+    """
+    return (pub.groupBy("region").count()
+            .orderBy(F.col("count").desc(), F.col("region")).limit(1)
+            .select("region").scalar())
 
 
 def region_trend_series(spark: SparkSession, table_dir: str, region: str | None = None) -> DataFrame:
     """One region's recent totals, oldest first (default: the region with most rows)."""
     pub = _pub(spark, table_dir)
-    if region is None:
-        region = busiest_region(pub) or ""
-    return trends.region_trend_series(pub, region)
+    return trends.region_trend_series(pub, busiest_region(pub) if region is None else region)
 
 
 def region_month_pivot(spark: SparkSession, table_dir: str) -> DataFrame:
