@@ -49,8 +49,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="output folder (must not exist)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "show"])
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while running")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"popframe-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"popframe-{args.job}")
+             .config("spark.ui.enabled", "true" if args.ui else "false")
+             .getOrCreate())
     run(spark, args.job, args.tables, args.out, args.format)
 
 
