@@ -44,3 +44,16 @@ def test_jobs_run_on_a_landing_folder(spark, tmp_path):
     got = {(r.region, r.gender): (r.counts[0], r.counts[100]) for r in wide}
     assert got == {("甲區", "男"): (1000, 10), ("甲區", "女"): (5, 0)}
     assert {r.date.isoformat() for r in wide} == {"2025-08-31"}
+
+
+def test_line_endings(spark, tmp_path):
+    folder = tmp_path / "9"
+    os.makedirs(folder)
+    # Made-up file contents: CRLF endings, and one file without a final newline.
+    with open(folder / "a.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("h\r\nx,1\r\n")
+    with open(folder / "b.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("h\ny,2")
+    got = sorted((r.file_name, r.line_no, r.line)
+                 for r in read_landing_folder(spark, str(tmp_path)).collect())
+    assert got == [("a.csv", 1, "h\r"), ("a.csv", 2, "x,1\r"), ("b.csv", 1, "h"), ("b.csv", 2, "y,2")]
