@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popframe.llm import bpe, decontaminate, fluency, line_dedup, quality_rules, sharding, simhash
+from popframe.llm import (
+    bpe, decontaminate, fluency, license_scan, line_dedup, quality_rules, secret_scan, sharding, simhash)
 from popframe.sources.tables import read_table
 
 
@@ -47,3 +48,14 @@ def benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's number of byte-level BPE tokens and digests of its ids and its decoded text."""
     return bpe.encode_documents(read_table(spark, table_dir, "documents"), with_ids=False)
+
+
+def license_notices(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every licence notice in a document, with its family."""
+    return license_scan.license_notices(read_table(spark, table_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's secrets: counts by kind, and where they stand."""
+    found = secret_scan.scan_secrets(read_table(spark, table_dir, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_entropy")
