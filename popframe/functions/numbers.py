@@ -36,7 +36,8 @@ def rounded_int_ratio(num: Column, den: Column, scale: int) -> Column:
     ROUND does.  NULL when ``den`` is 0 or either side is NULL.
     """
     n, d = _dec(num), _dec(den)
-    mag = F.floor((F.abs(n) * F.lit(2 * 10**scale) + F.abs(d)) / (F.abs(d) * F.lit(2)))
+    # Whole-number division; a decimal quotient would be rounded before the floor.
+    mag = F.call_function("div", F.abs(n) * F.lit(2 * 10**scale) + F.abs(d), F.abs(d) * F.lit(2))
     sign = F.signum(n) * F.signum(d)
     return F.when(d != 0, _dec(mag) * _dec(sign))
 

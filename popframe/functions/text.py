@@ -17,10 +17,11 @@ WHITESPACE = (
 
 BOM = "\ufeff"
 
-# One CSV field: the start of the line or a comma, then any run of quoted
-# segments (which may hold commas) and characters other than comma.  A lone
-# unbalanced quote is kept as an ordinary character.
-_FIELD_PATTERN = r'(?:^|,)((?:"[^"]*"|[^,"]|")*)'
+# One CSV field after its comma: any run of quoted segments (which may hold
+# commas) and characters other than comma.  A lone unbalanced quote is kept as
+# an ordinary character.  The possessive quantifiers keep the matcher from
+# recursing, so a field may have any length.
+_FIELD_PATTERN = r',((?:"[^"]*+"|[^,"]++|")*+)'
 
 
 def strip_ws(col: Column | str) -> Column:
@@ -31,7 +32,7 @@ def strip_ws(col: Column | str) -> Column:
 def clean_line(col: Column | str) -> Column:
     """Remove one leading byte-order mark and one trailing carriage return."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(F.regexp_replace(c, "^" + BOM, ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(c, "^" + BOM, ""), r"\r\z", "")
 
 
 def split_csv_fields(col: Column | str) -> Column:
@@ -40,5 +41,6 @@ def split_csv_fields(col: Column | str) -> Column:
     Returns ARRAY<STRING>; an empty line gives one empty field, as in CSV.
     """
     c = F.col(col) if isinstance(col, str) else col
-    fields = F.regexp_extract_all(c, F.lit(_FIELD_PATTERN), 1)
+    # With a comma in front, the first field is matched like every other one.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD_PATTERN), 1)
     return F.transform(fields, lambda f: F.replace(f, F.lit('"'), F.lit("")))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from popframe.functions.names import normalize_gender, normalize_region
-from popframe.functions.numbers import NUMBER_PATTERN
+from popframe.functions.numbers import NUMBER_PATTERN, parse_count
 from popframe.functions.text import strip_ws
-from popframe.operators.files import FILE_KEY, LINE_KEY
-from popframe.schema import AGES, MAX_GENDER_LENGTH, MAX_REGION_LENGTH
+from popframe.operators.files import FILE_KEY, LINE_KEY, counts_array, key_is_bad
+from popframe.operators.wide import ages_array
+from popframe.schema import AGES
 
 
 def scan_rows(status: DataFrame) -> DataFrame:
@@ -31,12 +32,6 @@ def scan_rows(status: DataFrame) -> DataFrame:
     )
 
 
-def key_is_bad(region, gender):
-    """Region empty or over 20 characters, or gender empty or over 5."""
-    return ((F.coalesce(F.length(region), F.lit(0)) == 0) | (F.length(region) > MAX_REGION_LENGTH)
-            | (F.coalesce(F.length(gender), F.lit(0)) == 0) | (F.length(gender) > MAX_GENDER_LENGTH))
-
-
 def quarantine(status: DataFrame) -> DataFrame:
     """Every data line that yields no loadable row, with the first reason.
 
@@ -149,16 +144,18 @@ def source_freshness(flags: DataFrame) -> DataFrame:
 def duplicate_deliveries(cands: DataFrame) -> DataFrame:
     """Keys delivered by more than one file, and how many distinct versions.
 
-    One grouped aggregation per key: distinct files and distinct count
-    vectors are counted exactly, the landing times summarised.
+    The keys are found without looking at any counts; only their rows' counts
+    are then compared.
     """
-    per_key = cands.groupBy("date", "region", "gender").agg(
+    key = ["date", "region", "gender"]
+    per_key = cands.groupBy(*key).agg(
         F.count_distinct("source_id", "file_name").cast("int").alias("n_files"),
-        F.count_distinct("counts").cast("int").alias("n_versions"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
-    )
-    return per_key.where(F.col("n_files") >= 2)
+    ).where(F.col("n_files") >= 2)
+    versions = (cands.select(*key, "counts").join(per_key.select(*key), key, "left_semi")
+                .groupBy(*key).agg(F.count_distinct("counts").cast("int").alias("n_versions")))
+    return per_key.join(versions, key).select(*key, "n_files", "n_versions", "first_landed", "last_landed")
 
 
 def revision_conflicts(cands: DataFrame, pub: DataFrame) -> DataFrame:
@@ -244,3 +241,37 @@ def detect_spikes(resolved: DataFrame, k: int = 5, min_jump: int = 50) -> DataFr
         F.col("next_value").cast("bigint"),
         ((F.col("prev_value") + F.col("next_value")).cast("double") / F.lit(2.0)).alias("replacement"),
     )
+
+
+def month_error_rates(status: DataFrame) -> DataFrame:
+    """Per dataset and month: kept rows, shifted ones, and those whose total isn't the sum of their counts.
+
+    error_rate is the share of the latter two in percent.
+    """
+    rows = status.where(F.col("status") == "ok").select(
+        "source_id", F.col("month").alias("date"), "shifted", "has_total",
+        parse_count(F.get(F.col("fields"), 2)).alias("total"), counts_array().alias("counts"))
+    summed = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    contradicts = F.col("has_total") & ~F.col("shifted") & (F.col("total") != summed)
+    per = rows.groupBy("source_id", "date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("shifted").alias("n_shifted"),
+        F.count_if(contradicts).alias("n_contradictory"))
+    return per.withColumn("error_rate", (F.col("n_shifted") + F.col("n_contradictory")) * 100.0 / F.col("n_rows"))
+
+
+def row_lineage(pub: DataFrame, resolved: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Published rows with the delivery that first brought their key and the latest download before it landed.
+
+    counts_match tells whether every stored count agrees with that delivery.
+    """
+    key = ["date", "region", "gender"]
+    delivered = resolved.select(*FILE_KEY, "landed_at").distinct()
+    before = delivered.join(downloads, FILE_KEY).where(F.col("downloaded_at") <= F.col("landed_at"))
+    # The latest download, and of several at that time the lowest link.
+    fetched = before.groupBy(*FILE_KEY, "downloaded_at").agg(F.min("link").alias("link")).groupBy(*FILE_KEY).agg(
+        F.max_by("link", "downloaded_at").alias("link"), F.max("downloaded_at").alias("downloaded_at"))
+    stored = pub.select(*key, ages_array().alias("stored"))
+    agree = F.forall(F.zip_with("stored", "counts", lambda s, c: s.isNull() | (s == c)), lambda same: same)
+    return (stored.join(resolved, key, "left").join(fetched, FILE_KEY, "left")
+            .select(*key, *LINE_KEY, "landed_at", F.when(F.col("counts").isNotNull(), agree).alias("counts_match"),
+                    "link", "downloaded_at"))

@@ -13,7 +13,11 @@ from typing import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from popframe.schema import AGE_COLUMNS, FEMALE, KEY, MALE
+from popframe.schema import AGE_COLUMNS, FEMALE, KEY, MALE, ROC_YEAR_OFFSET
+
+
+# ROC months whose publication is known to be wrong.
+UNUSABLE_MONTHS = ("11006",)
 
 
 def exclude_months(df: DataFrame, months: Iterable[dt.date]) -> DataFrame:
@@ -28,17 +32,27 @@ def exclude_months(df: DataFrame, months: Iterable[dt.date]) -> DataFrame:
     return df.where(~F.col("date").isin(months))
 
 
+def roc_months(months: Iterable[str]) -> list[dt.date]:
+    """Month ends of ROC months written YYYMM."""
+    starts = [dt.date(int(m[:-2]) + ROC_YEAR_OFFSET, int(m[-2:]), 1) for m in months]
+    return [(s + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1) for s in starts]
+
+
 def fill_missing_rows(pub: DataFrame, genders: Iterable[str] = (MALE, FEMALE)) -> DataFrame:
-    """Complete every observed (date, region) with a row for each gender.
+    """Complete every region's months with a row for each gender.
 
+    A region's months are those between its first and its last one in which
+    any region was published; months that nobody published stay gaps.
     Missing rows get zero counts and ``imputed = true``; stored rows are
-    kept unchanged with ``imputed = false``.  The grid comes from the
-    distinct (date, region) pairs times a fixed gender list (an explode,
-    not a cross join), and only the keys are anti-joined, so the wide
-    payload is never shuffled.
+    kept unchanged with ``imputed = false``.  Only keys are joined, so the
+    wide payload is never shuffled.
     """
     genders = list(genders)
-    grid = (pub.select("date", "region").distinct()
+    published = pub.select("date").distinct()
+    spans = pub.groupBy("region").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    months = spans.select("region", F.explode(F.expr(
+        "transform(sequence(trunc(first, 'MM'), trunc(last, 'MM'), interval 1 month), m -> last_day(m))")).alias("date"))
+    grid = (months.join(published, "date", "left_semi").unionByName(pub.select("region", "date")).distinct()
             .select("date", "region", F.explode(F.array(*[F.lit(g) for g in genders])).alias("gender")))
     missing = grid.join(pub.select(*KEY), list(KEY), "left_anti")
     zero = F.lit(0).cast(pub.schema[AGE_COLUMNS[0]].dataType)

@@ -43,13 +43,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """Drop exact re-listings of a file: one row per (source_id, file_name, line_no).
 
     Rows sharing that key are exact copies, so a plain ``distinct`` over the
-    stored columns is the same as keeping one per key.  Unlike
-    ``dropDuplicates`` (which keeps ``first(line)``, a variable-width
-    buffer that forces a sort-based aggregate) it runs as a hash aggregate,
-    and its map-side partial step collapses a file listed many times
-    before anything is shuffled.
+    stored columns is the same as keeping one per key, and runs as a hash
+    aggregate.  Lines are first dealt out by file: this one shuffle also
+    serves the per-file flags and their join back to the lines.
     """
-    return lines.select(*LINE_KEY, "line", "landed_at").distinct()
+    return lines.select(*LINE_KEY, "line", "landed_at").repartition(*FILE_KEY).distinct()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -145,8 +143,9 @@ def with_flags(parsed: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def _width_ok() -> Column:
+    # Lines under three fields are notes or truncated, whatever their header has.
     hw = F.col("header_width")
-    return (F.col("n_fields") == hw) | (F.col("shifted") & (F.col("n_fields") == hw - 1))
+    return (F.col("n_fields") >= 3) & ((F.col("n_fields") == hw) | (F.col("shifted") & (F.col("n_fields") == hw - 1)))
 
 
 def _is_dropped_subtotal() -> Column:
@@ -231,6 +230,12 @@ def counts_array() -> Column:
     return F.when(plain, padded).otherwise(_counts_by_cell())
 
 
+def key_is_bad(region: Column, gender: Column) -> Column:
+    """Region empty or over 20 characters, or gender empty or over 5."""
+    return ((F.coalesce(F.length(region), F.lit(0)) == 0) | (F.length(region) > MAX_REGION_LENGTH)
+            | (F.coalesce(F.length(gender), F.lit(0)) == 0) | (F.length(gender) > MAX_GENDER_LENGTH))
+
+
 def clean_rows(flagged_status: DataFrame) -> DataFrame:
     """Loadable lines as wide rows: key columns plus ``counts`` ARRAY<BIGINT>.
 
@@ -245,11 +250,7 @@ def clean_rows(flagged_status: DataFrame) -> DataFrame:
         region.alias("region"), gender.alias("gender"),
         counts_array().alias("counts"),
     )
-    bad_key = (F.coalesce(F.length("region"), F.lit(0)) == 0) \
-        | (F.length("region") > MAX_REGION_LENGTH) \
-        | (F.coalesce(F.length("gender"), F.lit(0)) == 0) \
-        | (F.length("gender") > MAX_GENDER_LENGTH)
-    return out.withColumn("bad_key", bad_key)
+    return out.withColumn("bad_key", key_is_bad(F.col("region"), F.col("gender")))
 
 
 def cleaned(lines: DataFrame, shift_threshold: int = SHIFT_THRESHOLD) -> DataFrame:
@@ -281,20 +282,26 @@ def candidates(wide: DataFrame) -> DataFrame:
 def resolve_first_delivery(cands: DataFrame) -> DataFrame:
     """One row per (date, region, gender): the earliest-landed delivery.
 
-    Ties go to the lower file_name, then the lower line_no.  A grouped
+    Ties go to the lower file_name, line_no, then source_id.  A grouped
     ``min_by`` keeps only one partial candidate per key and task before the
     shuffle, so a key delivered many times costs no more than one.
     """
-    order = F.struct("landed_at", "file_name", "line_no")
+    order = F.struct("landed_at", "file_name", "line_no", "source_id")
     picked = F.struct("source_id", "file_name", "line_no", "landed_at", "counts")
     return (cands.groupBy("date", "region", "gender")
             .agg(F.min_by(picked, order).alias("r"))
             .select("date", "region", "gender", "r.*"))
 
 
-def to_published_shape(resolved: DataFrame) -> DataFrame:
-    """Resolved rows in the published table's wide shape (age_0 .. age_100)."""
+def newest_delivery(cands: DataFrame) -> DataFrame:
+    """One row per (date, region, gender): the latest-landed delivery (ties: greatest file_name, line_no, source_id)."""
+    order = F.struct("landed_at", "file_name", "line_no", "source_id")
+    return cands.groupBy("date", "region", "gender").agg(F.max_by("counts", order).alias("counts"))
+
+
+def to_published_shape(resolved: DataFrame, *more: str) -> DataFrame:
+    """Resolved rows in the published table's wide shape (age_0 .. age_100), then the columns ``more``."""
     return resolved.select(
         "date", "region", "gender",
-        *[F.expr(f"counts[{a}] AS {c}") for a, c in zip(AGES, AGE_COLUMNS)],
+        *[F.expr(f"counts[{a}] AS {c}") for a, c in zip(AGES, AGE_COLUMNS)], *more,
     )

@@ -54,19 +54,18 @@ def download_manifest(pages: DataFrame, log: DataFrame) -> DataFrame:
 def download_failures(log: DataFrame) -> DataFrame:
     """Links none of whose requests succeeded, with attempts and last status.
 
-    The latest request (ties: greatest status) is found with one BIGINT
-    maximum of microseconds * 1000 + status (HTTP statuses are below 1000),
-    a fixed-width buffer that keeps the aggregate hash-based.
+    Of requests at the same time the greatest status counts; a missing status
+    ranks lowest and stays NULL.
     """
-    packed = F.unix_micros("requested_at") * F.lit(1000) + F.col("status").cast("bigint")
+    last = F.struct("requested_at", F.coalesce("status", F.lit(-1)).alias("status"))
     per = log.groupBy("url").agg(
         F.count(F.lit(1)).cast("int").alias("n_attempts"),
         F.count_if(F.col("status") == 200).alias("n_ok"),
-        F.max(packed).alias("last"),
+        F.max(last).alias("last"),
     )
     return per.where(F.col("n_ok") == 0).select(
-        "url", "n_attempts", (F.col("last") % 1000).cast("int").alias("last_status"),
-        F.timestamp_micros(F.expr("last div 1000")).alias("last_requested_at"))
+        "url", "n_attempts", F.nullif(F.col("last.status"), F.lit(-1)).cast("int").alias("last_status"),
+        F.col("last.requested_at").alias("last_requested_at"))
 
 
 def page_link_changes(pages: DataFrame) -> DataFrame:
@@ -107,10 +106,23 @@ def pending_downloads(pages: DataFrame, log: DataFrame, landed_files: DataFrame)
              unescape_slashes("raw").alias("link"))
     ok = log.where(F.col("status") == 200).select(
         F.col("url").alias("link"), disposition_file_name("content_disposition").alias("file_name"))
-    landed = (ok.join(landed_files, "file_name", "inner")
-              .select("link", F.col("source_id").alias("dataset_id")).distinct())
+    # Datasets may use the same file names, so name and dataset are matched together.
+    landed = (links.select("link", "dataset_id").distinct().join(ok, "link")
+              .join(landed_files.withColumnRenamed("source_id", "dataset_id"), ["dataset_id", "file_name"], "left_semi")
+              .select("link", "dataset_id"))
     succeeded = ok.select("link").distinct().withColumn("has_success", F.lit(True))
     pending = links.join(landed, ["link", "dataset_id"], "left_anti")
     return (pending.join(succeeded, "link", "left")
             .select("url", "page_id", "dataset_id", "pos", "link",
                     F.coalesce(F.col("has_success"), F.lit(False)).alias("has_success")))
+
+
+def file_downloads(pages: DataFrame, log: DataFrame) -> DataFrame:
+    """Successful downloads of files that a dataset's pages link to: source_id, file_name, link, downloaded_at."""
+    links = pages.select(
+        F.col("dataset_id").alias("source_id"), F.explode(extract_content_urls("html")).alias("raw"),
+    ).select("source_id", unescape_slashes("raw").alias("link")).distinct()
+    ok = log.where(F.col("status") == 200).select(
+        F.col("url").alias("link"), F.col("requested_at").alias("downloaded_at"),
+        disposition_file_name("content_disposition").alias("file_name"))
+    return links.join(ok, "link").select("source_id", "file_name", "link", "downloaded_at")

@@ -80,7 +80,9 @@ def region_month_pivot(pub: DataFrame, n: int = 12) -> DataFrame:
     month labels is collected to fix the output schema.
     """
     trend = last_12_by_region(pub, n).withColumn("month", F.date_format("date", "yyyy-MM"))
-    months = sorted(r[0] for r in trend.select("month").distinct().collect())
+    # A total exists for every date a region has, so the labels need no counts.
+    shown = last_n(pub.select("date", "region").distinct(), "region", n)
+    months = sorted(r[0] for r in shown.select(F.date_format("date", "yyyy-MM")).distinct().collect())
     matrix = trend.groupBy("region").pivot("month", months).agg(F.first("monthly_total"))
     return matrix.select(F.col("region").alias(REGION_NAME_HEADER),
                          *[F.col(f"`{m}`") for m in months]).orderBy(REGION_NAME_HEADER)

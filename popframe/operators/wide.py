@@ -95,9 +95,3 @@ def age_group_label(age: Column, bands: Sequence = BANDS) -> Column:
         cond = age.between(lo, hi)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr
-
-
-def pivot_ages(long_df: DataFrame, keys: Sequence[str], value: str = "population") -> DataFrame:
-    """Long (keys..., age, value) back to wide age_0 .. age_100 (missing ages NULL)."""
-    wide = long_df.groupBy(*keys).pivot("age", list(AGES)).agg(F.first(value))
-    return wide.select(*keys, *[F.col(str(a)).cast("bigint").alias(age_col(a)) for a in AGES])

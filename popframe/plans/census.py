@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popframe.operators import census_quality as q
-from popframe.operators import files
-from popframe.sources.tables import census_lines, published_population
+from popframe.operators import files, portal
+from popframe.sources.tables import census_lines, download_log, portal_pages, published_population
 
 
 def _parsed(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -102,6 +102,17 @@ def resolved_facts(spark: SparkSession, table_dir: str) -> DataFrame:
     return files.resolve_first_delivery(_candidates(spark, table_dir))
 
 
+def month_error_rates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Share of each dataset-month's rows that are misaligned or contradict their own total."""
+    return q.month_error_rates(_status(spark, table_dir))
+
+
+def published_row_lineage(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The file line and the download behind every published row."""
+    downloads = portal.file_downloads(portal_pages(spark, table_dir), download_log(spark, table_dir))
+    return q.row_lineage(published_population(spark, table_dir), resolved_facts(spark, table_dir), downloads)
+
+
 def detect_spikes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Mistyped counts far from both neighbouring months, with a replacement."""
     return q.detect_spikes(resolved_facts(spark, table_dir))
@@ -118,9 +129,7 @@ def ingest_spike_repaired(spark: SparkSession, table_dir: str) -> DataFrame:
     ``n_repaired`` counts the ages of each row that were replaced by the
     rounded mean of the neighbouring months.
     """
-    repaired = q.repair_spikes(resolved_facts(spark, table_dir))
-    return files.to_published_shape(repaired).join(
-        repaired.select("date", "region", "gender", "n_repaired"), ["date", "region", "gender"])
+    return files.to_published_shape(q.repair_spikes(resolved_facts(spark, table_dir)), "n_repaired")
 
 
 def new_published_rows(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ region-by-month trend matrix and the trend's date bounds.  They are
 returned together as one DataFrame of sections:
 
 * ``section`` – 'snapshot', 'regions', 'trend' or 'bounds'
-* ``item``    – display position within the section (1, 2, …)
+* ``item``    – display position within the section (1, 2, …); snapshot rows
+  are numbered within their region
 * ``region``  – the region the row is about (NULL for 'bounds')
 * ``payload`` – JSON: the snapshot row, the trend's month -> total map
   (months oldest first), or the two bounds
@@ -28,7 +29,7 @@ def home_sections(pub: DataFrame, n: int = 12) -> DataFrame:
     snap = latest.latest_snapshot(pub)
     snapshot = snap.select(
         F.lit("snapshot").alias("section"),
-        F.row_number().over(Window.orderBy("region", "gender")).cast("int").alias("item"),
+        F.row_number().over(Window.partitionBy("region").orderBy("gender")).cast("int").alias("item"),
         "region",
         F.to_json(F.struct(
             F.date_format("date", "yyyy-MM-dd").alias("date"), "gender",

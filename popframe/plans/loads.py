@@ -1,4 +1,7 @@
-"""Jobs that write: the backup of repaired files.
+"""Jobs that write: backups, the staged table, the monthly load and exports.
+
+None changes its input.  A load works on a target of its own that starts as a
+copy of the published table.
 
 Outputs go under ``popframe.output.dir`` when the session sets it, else
 under ``<spark.checkpoint.dir>/popframe/output`` (shared storage on a
@@ -8,14 +11,23 @@ cluster), one folder per input table folder.
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from popframe.operators import census_quality as q
-from popframe.operators import files
+from popframe.operators import completeness, files, trends
+from popframe.operators.wide import ages_array, row_total
+from popframe.plans import census
+from popframe.schema import KEY
 from popframe.session import checkpoint_root
+from popframe.sinks import csv_export
 from popframe.sinks.backup import backup_repaired_files as write_backup
-from popframe.sources.tables import census_lines
+from popframe.sinks.tables import append_absent
+from popframe.sinks.tables import create_table_if_absent as create_table
+from popframe.sinks.tables import replace_table as write_table
+from popframe.sources.tables import census_lines, published_population
 
 
 def output_root(spark: SparkSession) -> str:
@@ -40,3 +52,95 @@ def backup_repaired_files(spark: SparkSession, table_dir: str) -> DataFrame:
     flags = files.file_flags(parsed)
     backup = write_backup(q.backup_candidates(parsed, flags), backup_path(spark, table_dir))
     return backup.select("source_id", "file_name", "line_no", "reason", "line")
+
+
+def _new_folder(spark: SparkSession, job: str) -> str:
+    return f"{output_root(spark)}/{job}/{uuid4().hex}"
+
+
+def _resolved(spark: SparkSession, table_dir: str) -> DataFrame:
+    return files.to_published_shape(census.resolved_facts(spark, table_dir))
+
+
+def load_months(spark: SparkSession, pub: DataFrame, delivered: DataFrame, target: str) -> DataFrame:
+    """Start ``target`` as a copy of ``pub``, append the delivered rows whose key it lacks, and return those.
+
+    They are written once beside the target, so what is counted and what is
+    appended is the same.
+    """
+    pub.write.partitionBy("date").parquet(target)
+    typed = delivered.select(*(F.col(f.name).cast(f.dataType) for f in pub.schema))
+    new = typed.join(pub.select(*KEY), list(KEY), "left_anti")
+    new.write.parquet(f"{target}-new")
+    appended = spark.read.schema(new.schema).parquet(f"{target}-new")
+    append_absent(appended, target, KEY, partition_by=["date"])
+    return appended
+
+
+def insert_if_absent(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Load the newly delivered rows; per date, the rows stored before, those written and the population after."""
+    pub = published_population(spark, table_dir)
+    target = _new_folder(spark, "insert_if_absent")
+    new = load_months(spark, pub, _resolved(spark, table_dir), target)
+    written = new.groupBy("date").agg(F.count(F.lit(1)).alias("rows_written"))
+    after = spark.read.schema(pub.schema).parquet(target).groupBy("date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(row_total()).cast("bigint").alias("population_after"))
+    rows_written = F.coalesce("rows_written", F.lit(0).cast("bigint"))
+    return after.join(written, "date", "left").select(
+        "date", (F.col("n") - rows_written).alias("rows_before"), rows_written.alias("rows_written"), "population_after")
+
+
+def apply_revisions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write the published table with every key's newest delivered counts, and tell what changed."""
+    pub = published_population(spark, table_dir).select(*KEY, ages_array().cast("array<bigint>").alias("stored"))
+    newest = files.newest_delivery(files.candidates(census.cleaned_wide(spark, table_dir)))
+    met = pub.join(newest, list(KEY), "full")
+    change = (F.when(F.col("stored").isNull(), "inserted")
+              .when(F.col("counts").isNotNull() & ~F.col("stored").eqNullSafe(F.col("counts")), "revised").otherwise("unchanged"))
+    revised = met.select(*KEY, change.alias("change"), F.coalesce("counts", "stored").alias("counts"))
+    target = _new_folder(spark, "apply_revisions")
+    files.to_published_shape(revised, "change").write.partitionBy("date").parquet(target)
+    back = spark.read.schema(files.to_published_shape(revised, "change").schema).parquet(target)
+    return back.select(*KEY, "change", ages_array().alias("counts"))
+
+
+def _replace_staged(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Replace the staged table of cleaned rows, one folder for each table folder, and read it back."""
+    rows = files.to_published_shape(census.cleaned_wide(spark, table_dir))
+    path = f"{output_root(spark)}/staged/{_folder_for(table_dir)}"
+    write_table(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def replace_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rebuild the staged table from all landed files; its rows with the counts as one list."""
+    return _replace_staged(spark, table_dir).select(*KEY, ages_array().alias("counts"))
+
+
+def create_table_if_absent(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Create an empty population table; its columns as read back."""
+    target = _new_folder(spark, "create_table_if_absent")
+    create_table(spark, target, published_population(spark, table_dir).schema)
+    columns = spark.read.parquet(target).dtypes
+    return spark.createDataFrame([(k, *c) for k, c in enumerate(columns, 1)], "position int, column_name string, data_type string")
+
+
+def write_clean_csv(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Export the cleaned rows as one CSV file for each landed file; the rows as read back."""
+    target = _new_folder(spark, "clean_csv")
+    csv_export.write_clean_csv(census.cleaned_wide(spark, table_dir), target)
+    return csv_export.read_clean_csv(spark, target)
+
+
+def monthly_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Back up, stage, load, and renew the region trend from the loaded table; unusable months are left out."""
+    unusable = completeness.roc_months(completeness.UNUSABLE_MONTHS)
+    backup_repaired_files(spark, table_dir)
+    _replace_staged(spark, table_dir)
+    pub = published_population(spark, table_dir)
+    target = _new_folder(spark, "monthly_refresh")
+    new = load_months(spark, pub, completeness.exclude_months(_resolved(spark, table_dir), unusable), target)
+    loaded = completeness.exclude_months(spark.read.schema(pub.schema).parquet(target), unusable)
+    counted = new.groupBy("date", "region").agg(F.count(F.lit(1)).alias("new_rows"))
+    return trends.last_12_by_region(loaded).join(counted, ["date", "region"], "left").select(
+        "date", "region", "monthly_total", F.coalesce("new_rows", F.lit(0).cast("bigint")).alias("new_rows"))

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from importlib import resources
 
+# Stands in a report's file for the shared statement of the cleaning rules.
+_CLEANED = "-- {cleaned_lines}"
+
 
 def names() -> list[str]:
     folder = resources.files("popframe.plans") / "sql"
@@ -17,4 +20,8 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    return (resources.files("popframe.plans") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    folder = resources.files("popframe.plans") / "sql"
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
+    if _CLEANED in text:
+        text = text.replace(_CLEANED, (folder / "shared" / "cleaned_lines.sql").read_text(encoding="utf-8").rstrip())
+    return text

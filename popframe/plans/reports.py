@@ -6,11 +6,14 @@ lazy DataFrame with the report's columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popframe.operators import catalog, completeness, latest, trends
-from popframe.operators.wide import explode_ages
+from popframe.operators.wide import ages_array, explode_ages
+from popframe.schema import KEY
 from popframe.sources.tables import published_population
 
 
@@ -46,6 +49,12 @@ def latest_for_region(spark: SparkSession, table_dir: str, region: str | None =
     return latest.latest_for_region(pub, region)
 
 
+def exclude_months(spark: SparkSession, table_dir: str, months: Sequence[str] = completeness.UNUSABLE_MONTHS) -> DataFrame:
+    """The published rows outside the given ROC months, counts as one list."""
+    kept = completeness.exclude_months(_pub(spark, table_dir), completeness.roc_months(months))
+    return kept.select(*KEY, ages_array().alias("counts"))
+
+
 def fill_missing_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table with each observed month's region x gender grid completed."""
     return completeness.fill_missing_rows(_pub(spark, table_dir))

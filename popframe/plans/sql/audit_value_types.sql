@@ -11,8 +11,8 @@ lines AS (
 parsed AS (
     SELECT source_id, file_name, line_no, landed_at,
            list_transform(
-               regexp_extract_all(regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', ''),
-                                  '(?:^|,)((?:"[^"]*"|[^,"]|")*)', 1),
+               regexp_extract_all(',' || regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r\z', ''),
+                                  ',((?:"[^"]*"|[^,"]|")*)', 1),
                lambda f: replace(f, '"', '')) AS fields
     FROM lines
 ),

@@ -44,10 +44,3 @@ SHIFT_THRESHOLD = 200000
 
 # Minguo (ROC) calendar: Gregorian year = ROC year + 1911.
 ROC_YEAR_OFFSET = 1911
-
-
-def band_label(short_name: str) -> str:
-    for label, short, _, _ in BANDS:
-        if short == short_name:
-            return label
-    raise KeyError(short_name)

@@ -2,26 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popframe.schema import AGES
 
 
+# Quotes are doubled, not escaped by backslashes; padding and empty text stay.
+CSV_FORM = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+            "dateFormat": "yyyy-MM-dd", "nullValue": "\0"}
+
+
+def read_clean_csv(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The exported rows: source_id, file_name, date, region, gender, counts ARRAY<BIGINT>."""
+    ages = ", ".join(f"`{a}歲` BIGINT" for a in AGES)
+    schema = f"date DATE, region STRING, gender STRING, `總計` BIGINT, {ages}, source_id BIGINT, file_name STRING"
+    rows = spark.read.schema(schema).options(**CSV_FORM, multiLine=True).csv(out_dir)
+    counts = F.expr("array(" + ", ".join(f"`{a}歲`" for a in AGES) + ")")
+    return rows.select("source_id", "file_name", "date", "region", "gender", counts.alias("counts"))
+
+
 def write_clean_csv(cleaned_wide: DataFrame, out_dir: str) -> None:
     """Write cleaned rows as CSV with a header, partitioned by source file.
 
-    Columns are region, gender, 總計 (recomputed row total) and the 101 age
-    counts, so the output is a well-formed file that can be read back
-    without any repair.  Written as plain UTF-8 to a new location.
+    Columns are date, region, gender, 總計 (recomputed row total) and the 101
+    age counts, so the output is a well-formed file that can be read back
+    without any repair.  Written as plain UTF-8 to a new location, the rows in
+    the source's order.
     """
     total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, x: a + x)
     out = cleaned_wide.select(
-        "source_id", "file_name", "line_no", "region", "gender", total.alias("總計"),
+        "source_id", "file_name", "line_no", "date", "region", "gender", total.alias("總計"),
         *[F.expr(f"counts[{a}] AS `{a}歲`") for a in AGES],
     )
     (out.repartition("source_id", "file_name")
         .sortWithinPartitions("source_id", "file_name", "line_no")
         .drop("line_no")
-        .write.mode("errorifexists").option("header", True)
+        .write.mode("errorifexists").options(**CSV_FORM)
         .partitionBy("source_id", "file_name").csv(out_dir))

@@ -55,12 +55,6 @@ def append_absent(rows: DataFrame, path: str, key: Sequence[str],
     return int(seen.get.get("rows", 0))
 
 
-def append_absent_files(rows: DataFrame, path: str, file_key: Sequence[str] = ("source_id", "file_name"),
-                        partition_by: Sequence[str] = ()) -> int:
-    """Append rows of files not stored at ``path`` yet (a whole file at a time)."""
-    return append_absent(rows, path, file_key, partition_by)
-
-
 def _bare_path(location: str) -> str:
     """The path part of a location, without scheme or authority."""
     parsed = urlparse(location)
@@ -84,4 +78,5 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("date
         src = _bare_path(source)
         if src == target or src.startswith(target + "/"):
             raise ValueError(f"refusing to overwrite {path}: it is an input of the data being written")
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    # Static: months that no longer occur must go, whatever the session's setting.
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)

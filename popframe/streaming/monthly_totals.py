@@ -66,17 +66,17 @@ def start(spark: SparkSession, landing_dir: str, state_dir: str, schema=None,
           available_now: bool = True) -> StreamingQuery:
     """Start the stream over the census-line Parquet files in ``landing_dir``.
 
-    Files are picked up in modification order; ``glob`` selects them by
-    name.  Each file must hold whole CSV files (all lines of a file land
-    together).
+    ``glob`` selects Parquet files, or folders of part files, by name.  By
+    default everything that has landed since the last run is one batch, in
+    which the earliest landing wins whatever the order of the part files.
+    With ``max_files_per_trigger`` files are taken in modification order, and
+    each must hold whole CSV files.
     """
-    reader = spark.readStream.option("pathGlobFilter", glob)
-    if schema is None:
-        schema = spark.read.option("pathGlobFilter", glob).parquet(landing_dir).schema
-    reader = reader.schema(schema)
+    source = f"{landing_dir.rstrip('/')}/{glob}"
+    reader = spark.readStream.schema(schema or spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(landing_dir)
+    stream = reader.parquet(source)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: process_batch(df, bid, state_dir))
               .option("checkpointLocation", _checkpoint_path(state_dir)))

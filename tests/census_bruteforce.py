@@ -114,7 +114,7 @@ def classify(files, fl):
             fields = split_line(lines[n]["line"])
             if f["month"] is None:
                 status = "bad_month"
-            elif not (len(fields) == hw or (f["shifted"] and len(fields) == hw - 1)):
+            elif len(fields) < 3 or not (len(fields) == hw or (f["shifted"] and len(fields) == hw - 1)):
                 status = "bad_width"
             elif f["subtotal"] and strip(fields[1]) == "計":
                 status = "dropped"
