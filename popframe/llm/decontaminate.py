@@ -5,11 +5,11 @@ and sent out in blocks of bounded size; every document is cut into overlapping
 passages, and each passage queries the index for all items whose score reaches
 a fixed share of what the item scores against itself.
 
-As in block-max WAND, upper bounds spare most of the scoring.  An item can only
-reach the threshold if the passage has one of its heavy terms (those without
-which its remaining terms together stay below it), so other passages are
-skipped; for the rest, whole blocks of items are dropped when the sum of the
-terms' largest weights in the block is too low.  Both tests are exact.
+As in block-max WAND, upper bounds spare most of the scoring.  First only an
+item's heavy terms are looked up; a passage goes on if their weights and all of
+the item's light ones together could reach the threshold.  For those passages,
+whole blocks of items are dropped when the sum of the terms' largest weights in
+the block is too low, and only the others are scored.  Both tests are exact.
 
 A retrieved item counts as leaked when its question and its answer (its last
 line, or last sentence) each have at least 80 % of their five-word shingles in
@@ -42,12 +42,18 @@ ITEM_BLOCK = 32
 POSTINGS_AT_ONCE = 1_000_000
 K1, B = 1.2, 0.75
 
-_WORD = re.compile(r"\w+")
+# Share of the threshold that an item's most common terms may add up to
+# without being looked for first.
+LIGHT = 0.4
+
+# Everything in ASCII but letters and digits separates words.
+_SPACED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 _LAST_PART = re.compile(r"\s*\n\s*|(?<=[.!?])\s+")
 
 
 def words(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    """Words in lower case, without ASCII punctuation."""
+    return (text or "").lower().encode("utf-8", "replace").translate(_SPACED).decode("utf-8").split()
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
@@ -101,7 +107,7 @@ class PassageIndex:
         self.threshold = threshold
         self.items = [(item, *question_and_answer(text)) for item, text in items]
         place = {item: k for k, (item, _) in enumerate(items)}
-        weights = weights.assign(place=weights["item"].map(place)).sort_values(["term", "place"])
+        weights = weights.assign(place=weights["item"].map(place).astype("int64")).sort_values(["term", "place"])
         self.lists = {
             term: (rows["place"].to_numpy(), rows["weight"].to_numpy()) for term, rows in weights.groupby("term", sort=False)}
         self.blocks = {}
@@ -109,8 +115,25 @@ class PassageIndex:
             block, first = np.unique(where // ITEM_BLOCK, return_index=True)
             self.blocks[term] = block, np.maximum.reduceat(weight, first)
         lightest = weights.sort_values(["place", "weight"])
-        total = lightest.groupby("place")["weight"].cumsum()
-        self.heavy = frozenset(lightest.loc[total >= threshold - 1e-9, "term"])
+        light = lightest.groupby("place")["weight"].cumsum() < LIGHT * threshold
+        self.light = np.bincount(lightest["place"][light], lightest["weight"][light], len(items))
+        heavy = lightest[~light].sort_values("term")
+        terms, self.first, self.sizes = np.unique(heavy["term"].to_numpy(str), return_index=True, return_counts=True)
+        self.heavy = {str(term): k for k, term in enumerate(terms)}
+        self.heavy_place, self.heavy_weight = heavy["place"].to_numpy(), heavy["weight"].to_numpy()
+
+    def promising(self, found: list[str]) -> np.ndarray:
+        """Numbers of the passages in which some item's upper bound reaches the threshold."""
+        codes = np.array([self.heavy.get(w, -1) for w in found], np.int64)
+        at = np.flatnonzero(codes >= 0)
+        stride = at // STRIDE_WORDS
+        passage, term = np.concatenate([stride, np.maximum(stride - 1, 0)]), np.tile(codes[at], 2)
+        passage, term = np.divmod(np.unique(passage * len(self.heavy) + term), max(1, len(self.heavy)))
+        sizes = self.sizes[term]
+        posting = np.arange(sizes.sum()) + np.repeat(self.first[term] - np.cumsum(sizes) + sizes, sizes)
+        pair, of = np.unique(np.repeat(passage, sizes) * len(self.items) + self.heavy_place[posting], return_inverse=True)
+        most = np.bincount(of, self.heavy_weight[posting], len(pair)) + self.light[pair % len(self.items)]
+        return np.unique(pair[most >= self.threshold - 1e-9] // len(self.items))
 
     def retrieve(self, passage: list[str]) -> list[tuple[int, float]]:
         """All (item place, score) that reach the threshold."""
@@ -127,11 +150,10 @@ class PassageIndex:
     def leaks(self, text: str | None, share: float) -> Iterator[tuple[int, float, float, float]]:
         """(item, score, question overlap, answer overlap) of every item that leaked into ``text``."""
         found = words(text)
-        if self.heavy.isdisjoint(found):
+        if self.heavy.keys().isdisjoint(found):
             return
-        starts = {max(0, k // STRIDE_WORDS - back) for k, w in enumerate(found) if w in self.heavy for back in (0, 1)}
         best: dict[int, tuple[float, float, float]] = {}
-        for start in sorted(s * STRIDE_WORDS for s in starts):
+        for start in (self.promising(found) * STRIDE_WORDS).tolist():
             for place, score in self.retrieve(found[start:start + PASSAGE_WORDS]):
                 _, question, answer = self.items[place]
                 around = len(question) + len(answer)
