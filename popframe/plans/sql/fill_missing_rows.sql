@@ -1,8 +1,12 @@
--- Stored rows, plus a zero row flagged imputed for every observed
--- (date, region) lacking a 男 or a 女 row.
-WITH grid AS (
+-- Stored rows, plus a zero row flagged imputed for every published month from
+-- a region's first to its last that lacks a 男 or a 女 row.
+WITH spans AS (
+    SELECT region, min(date) AS first, max(date) AS last FROM published_population GROUP BY region
+),
+months AS (SELECT DISTINCT date FROM published_population),
+grid AS (
     SELECT d.date, d.region, g.gender
-    FROM (SELECT DISTINCT date, region FROM published_population) d
+    FROM (SELECT m.date, s.region FROM months m JOIN spans s ON m.date BETWEEN s.first AND s.last) d
     JOIN (VALUES ('男'), ('女')) g(gender) ON true
 ),
 missing AS (
