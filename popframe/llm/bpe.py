@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,9 @@ from pyspark.sql import DataFrame
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 # How the vocabulary's tokeniser splits text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+# White space that the pattern cannot match before a word, for want of memory.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 WINDOW = 16  # bytes the rolling hash sees
 CHUNK_BYTES = 512  # mean distance of cuts
 CACHE_BYTES = 48 << 20
@@ -44,6 +47,20 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
         os.path.basename(ranks_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str, special: bool = True) -> list[int]:
+    """Ids of a text in one piece; without ``special``, the end-of-text token's name is text like any other."""
+    allowed = "all" if special else set()
+    ids, done = [], 0
+    for space in _LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+        # The last white space before a word is split off with that word.
+        alone = space.end() == len(text) or (special and text.startswith(END_OF_TEXT, space.end()))
+        end = space.end() - (not alone)
+        for part in (text[done:space.start()], text[space.start():end]):
+            ids += encoding.encode(part, allowed_special=allowed, disallowed_special=())
+        done = end
+    return ids + encoding.encode(text[done:], allowed_special=allowed, disallowed_special=())
+
+
 def rolling_cuts(data: np.ndarray) -> np.ndarray:
     """Positions where the hash of the ``WINDOW`` bytes before them asks for a cut."""
     cuts = []
@@ -89,7 +106,7 @@ class ChunkCoder:
             piece = raw[start:end]
             found = self.known.get(piece)
             if found is None:
-                ids = self.encoding.encode(piece.decode("utf-8"), allowed_special="all")
+                ids = encode_text(self.encoding, piece.decode("utf-8"))
                 found = np.array(ids, "<u4").tobytes(), self.encoding.decode_bytes(ids)
                 if self.held > CACHE_BYTES:
                     self.known.clear()
