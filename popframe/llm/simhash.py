@@ -183,7 +183,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents without all but the smallest doc_id of each component; null ids stay."""
-    extra = (
-        near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One document of each component, that of the smallest doc_id; null ids stay.
+
+    Where several rows of a component share that doc_id, one row of each text stays.
+    """
+    groups = stored(near_duplicates(docs, shingle_words, max_bits).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.min(F.col("doc_id") == F.col("component_id")).alias("first"), F.count(F.lit(1)).alias("n"),
+    ).where("n > 1 OR NOT first"), "repeated-documents")
+    alone = docs.join(groups.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    several = docs.join(groups.where("first").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return alone.union(several.dropDuplicates(["doc_id", "text"]))
