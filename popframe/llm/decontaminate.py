@@ -179,7 +179,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
         own = F.pmod("item", F.lit(blocks)) == block
         held = items.where(own).where("text IS NOT NULL").select("item", "text").distinct().join(weights, "item", "left_semi")
         index = spark.sparkContext.broadcast(
-            PassageIndex([tuple(r) for r in held.orderBy("item").collect()], weights.where(own).toPandas(), threshold))
+            PassageIndex([tuple(r) for r in held.orderBy("item").collect()], weights.where(own).toArrow().to_pandas(), threshold))
 
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

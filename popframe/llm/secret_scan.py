@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -77,7 +78,9 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 def entropy_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of random-looking strings outside the known spans."""
-    spans = []
+    spans, ends = [], []
+    for _, _, end in known:  # the furthest end of a known span so far, so one look tells whether any overlaps
+        ends.append(max(end, ends[-1]) if ends else end)
     for found in _CANDIDATE.finditer(text):
         string = found[0]
         if ALLOWED.fullmatch(string):
@@ -85,7 +88,8 @@ def entropy_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[in
         limit = next(limit for kind, limit in LIMITS if kind.fullmatch(string))
         for start, end in random_spans(string, limit):
             start, end = start + found.start(), end + found.start()
-            if not any(a < end and start < b for a, _, b in known):
+            before = bisect_left(known, (end,))
+            if not before or ends[before - 1] <= start:
                 spans.append((start, 3, end))
     return spans
 
