@@ -107,9 +107,8 @@ def apply_revisions(spark: SparkSession, table_dir: str) -> DataFrame:
 def _replace_staged(spark: SparkSession, table_dir: str) -> DataFrame:
     """Replace the staged table of cleaned rows, one folder for each table folder, and read it back."""
     rows = files.to_published_shape(census.cleaned_wide(spark, table_dir))
-    path = f"{output_root(spark)}/staged/{_folder_for(table_dir)}"
-    write_table(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    version = write_table(rows, f"{output_root(spark)}/staged/{_folder_for(table_dir)}")
+    return spark.read.schema(rows.schema).parquet(version)
 
 
 def replace_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -3,14 +3,14 @@
 Parquet has no primary key, so the key is enforced by the writer: rows
 are anti-joined against the stored keys before an append.  Appending new
 files after reading the same folder is safe (the read is planned from the
-folder listing taken before the write); overwriting a folder that is being
-read is not, and is never done here.
+folder listing taken before the write).  No writer here overwrites or deletes:
+a table that is replaced gets a new version beside the earlier ones.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
-from urllib.parse import urlparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,28 +55,36 @@ def append_absent(rows: DataFrame, path: str, key: Sequence[str],
     return int(seen.get.get("rows", 0))
 
 
-def _bare_path(location: str) -> str:
-    """The path part of a location, without scheme or authority."""
-    parsed = urlparse(location)
-    return (parsed.path if parsed.scheme else location).rstrip("/")
-
-
 def create_table_if_absent(spark: SparkSession, path: str, schema: str) -> None:
     """Create an empty Parquet table with ``schema`` unless one exists."""
     if not table_exists(spark, path):
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("date",)) -> None:
-    """Write ``df`` as the whole table at ``path``, partitioned by month.
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete versions of the table at ``path``, oldest first."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = files.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(n for n in names if n.startswith("version-") and fs.exists(files.Path(f"{path}/{n}/_SUCCESS")))
+
+
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("date",)) -> str:
+    """Write ``df`` as the new version of the whole table at ``path``; returns that version's folder.
 
-    The destination must not be one of ``df``'s own inputs: overwriting a
-    folder that is being read loses the data, so that case is refused.
+    Nothing is deleted: whoever reads an earlier version can finish, and
+    ``df`` may itself come from one.  A run that fails leaves the table as it was.
     """
-    target = _bare_path(path)
-    for source in df.inputFiles():
-        src = _bare_path(source)
-        if src == target or src.startswith(target + "/"):
-            raise ValueError(f"refusing to overwrite {path}: it is an input of the data being written")
-    # Static: months that no longer occur must go, whatever the session's setting.
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    spark = df.sparkSession
+    earlier = _versions(spark, path)
+    number = int(earlier[-1].split("-")[1]) + 1 if earlier else 1
+    version = f"{path}/version-{number:09d}-{uuid4().hex[:8]}"
+    df.write.partitionBy(*partition_by).parquet(version)
+    return version
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the table that the last ``replace_table`` left at ``path``."""
+    versions = _versions(spark, path)
+    return f"{path}/{versions[-1]}" if versions else None

@@ -8,9 +8,9 @@ table: once a (date, region, gender) has been counted, a later delivery
 changes nothing.  Totals are read from that table.
 
 Exactly once: progress lives in the stream's checkpoint, and each batch
-replaces its own ``batch_id`` partition of the resolved table, comparing
-only against earlier batches.  A batch replayed after a failure therefore
-rewrites the same rows instead of adding them twice.
+compares its keys only with those of earlier batches.  A batch replayed after
+a failure therefore appends the same rows again, and the totals take each key
+once.
 """
 
 from __future__ import annotations
@@ -54,8 +54,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
         F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, x: a + x).alias("row_total"),
         F.lit(batch_id).cast("long").alias("batch_id"),
     )
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(path))
+    out.write.mode("append").partitionBy("batch_id").parquet(path)
 
 
 LANDING_GLOB = "census_lines*.parquet"
@@ -90,7 +89,8 @@ def totals(spark: SparkSession, state_dir: str) -> DataFrame:
     path = _resolved_path(state_dir)
     if not table_exists(spark, path):
         return spark.createDataFrame([], "date date, region string, monthly_total bigint")
-    return (spark.read.parquet(path).groupBy("date", "region")
+    counted = spark.read.parquet(path).groupBy(*KEY).agg(F.min("row_total").alias("row_total"))
+    return (counted.groupBy("date", "region")
             .agg(F.sum("row_total").cast("bigint").alias("monthly_total")))
 
 

@@ -2,11 +2,9 @@
 
 import datetime as dt
 
-import pytest
-
 from popframe.operators.completeness import exclude_months, fill_missing_rows
-from popframe.schema import AGE_COLUMNS
-from popframe.sinks.tables import create_table_if_absent, replace_table, table_exists
+from popframe.schema import AGE_COLUMNS, KEY
+from popframe.sinks.tables import create_table_if_absent, newest_version, replace_table
 
 SCHEMA = "date date, region string, gender string, " + ", ".join(f"{c} int" for c in AGE_COLUMNS)
 JUN, JUL, AUG = dt.date(2021, 6, 30), dt.date(2021, 7, 31), dt.date(2021, 8, 31)
@@ -35,12 +33,25 @@ def test_fill_missing_rows(spark):
     }
 
 
-def test_replace_and_create_table(spark, tmp_path):
+def test_create_table_leaves_an_existing_one(spark, tmp_path):
+    new, old = str(tmp_path / "new"), str(tmp_path / "old")
+    create_table_if_absent(spark, new, SCHEMA)
+    assert spark.read.parquet(new).count() == 0 and spark.read.parquet(new).columns == [*KEY, *AGE_COLUMNS]
+    spark.range(3).write.parquet(old)
+    create_table_if_absent(spark, old, SCHEMA)
+    assert sorted(r.id for r in spark.read.parquet(old).collect()) == [0, 1, 2]
+
+
+def test_replaced_table_holds_only_the_new_rows(spark, tmp_path):
     path = str(tmp_path / "population")
-    create_table_if_absent(spark, path, SCHEMA)
-    assert table_exists(spark, path) is False or spark.read.parquet(path).count() == 0
-    replace_table(table(spark, [(JUN, "甲區", "男", 5), (AUG, "甲區", "男", 1)]), path)
-    assert sorted(r.date for r in spark.read.parquet(path).collect()) == [JUN, AUG]
-    with pytest.raises(ValueError):
-        replace_table(spark.read.parquet(path), path)
-    assert spark.read.parquet(path).count() == 2
+    assert newest_version(spark, path) is None
+    first = replace_table(table(spark, [(JUN, "甲區", "男", 5), (AUG, "甲區", "男", 1)]), path)
+    earlier = spark.read.parquet(first)
+    # The new rows may come from the table they replace.
+    second = replace_table(earlier.where(earlier.date == AUG), path)
+    assert newest_version(spark, path) == second
+    assert [r.date for r in spark.read.parquet(second).collect()] == [AUG]
+    assert sorted(r.date for r in earlier.collect()) == [JUN, AUG]
+    # What a failed run leaves behind is not the table.
+    (tmp_path / "population" / "version-000000009-cut").mkdir()
+    assert newest_version(spark, path) == second

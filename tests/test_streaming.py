@@ -54,7 +54,7 @@ def test_stream_resumes_without_double_counting(spark, sf001, tmp_path):
     final = {(r.date, r.region): r.monthly_total for r in mt.totals(spark, state).collect()}
     assert final == expected_totals(lines)
 
-    # A replayed batch rewrites its own partition: nothing is counted twice.
+    # A replayed batch appends rows that are there already: nothing is counted twice.
     mt.process_batch(spark.read.parquet(drops[3][1]), 3, state)
     mt.process_batch(spark.read.parquet(drops[1][1]), 1, state)
     replayed = {(r.date, r.region): r.monthly_total for r in mt.totals(spark, state).collect()}
