@@ -4,7 +4,9 @@ Known formats are assignments to password-like names, access key ids and long
 hexadecimal strings.  Other secrets are found by entropy: a window slides over
 every long unbroken string, and where the Shannon entropy of its characters
 reaches the limit of its character class, the string is random rather than
-written.  The counts change by two characters a step, so a string costs time in
+written.  Names and paths may stand before a secret without a space, so the runs
+between ``=``, ``/`` and ``_`` are judged by their own classes, and the string as a
+whole too, as those characters also occur in base64.  The counts change by two characters a step, so a string costs time in
 proportion to its length.  Strings on the allow-list, and those within a span
 already found, are not reported again.
 
@@ -33,12 +35,17 @@ MIN_ASSIGNED, MIN_ACCESS = 8, 16
 
 WINDOW = 20
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
-# Least entropy in bits a character of a random-looking window, by class.
-LIMITS = ((re.compile(r"[0-9a-fA-F]+"), 3.1), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9))
+_RUN = re.compile(r"[A-Za-z0-9+-]{%d,}" % WINDOW)
+# Least entropy in bits a character of a random-looking window, by class; 99 of 100 random windows reach it.
+LIMITS = ((re.compile(r"[0-9a-fA-F]+"), 2.9), (re.compile(r"[a-z0-9+-]+|[A-Z0-9+-]+"), 3.34), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.64))
+# Words reach those limits as well, so strings made of words and numbers must exceed what words have.
+WORDS_LIMIT = 3.9
+_PART = re.compile(r"[A-Za-z0-9]+")
+_SWITCH = re.compile(r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")
 ALLOWED = re.compile(
     r"[0-9_=/+-]+"  # numbers, dates, rules
     r"|[A-Za-z_=/+-]+"  # words, paths and identifiers without a digit
-    r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
+    r"|([A-Za-z_/]*[=/_])?[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs, also after a name
     r"|(?i:.*(example|placeholder|changeme|xxxx).*)")
 _SHARE = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -76,6 +83,15 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def least_entropy(string: str) -> float:
+    """Limit for a string: its class's, or that of words if no part changes between letters and digits more than twice."""
+    found = next(limit for kind, limit in LIMITS if kind.fullmatch(string))
+    if found == LIMITS[0][1] or any(len(_SWITCH.findall(part)) > 2 for run in re.split("[=/_]", string) if not ALLOWED.fullmatch(run)
+                                    for part in _PART.findall(run)):
+        return found
+    return WORDS_LIMIT
+
+
 def entropy_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of random-looking strings outside the known spans."""
     spans, ends = [], []
@@ -85,11 +101,21 @@ def entropy_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[in
         string = found[0]
         if ALLOWED.fullmatch(string):
             continue
-        limit = next(limit for kind, limit in LIMITS if kind.fullmatch(string))
-        for start, end in random_spans(string, limit):
-            start, end = start + found.start(), end + found.start()
-            before = bisect_left(known, (end,))
-            if not before or ends[before - 1] <= start:
+        runs = [(m.start(), m[0]) for m in _RUN.finditer(string) if not ALLOWED.fullmatch(m[0])]
+        random = []
+        for offset, part in {(0, string), *runs}:
+            for start, end in random_spans(part, least_entropy(part)):
+                start, end = start + offset + found.start(), end + offset + found.start()
+                before = bisect_left(known, (end,))
+                if not before or ends[before - 1] <= start:
+                    random.append((start, end))
+        last = None
+        for start, end in sorted(random):
+            if last is not None and start <= last:
+                last = max(last, end)
+                spans[-1] = (spans[-1][0], 3, last)
+            else:
+                last = end
                 spans.append((start, 3, end))
     return spans
 
