@@ -25,6 +25,37 @@ NOTICES = {
         This work is licensed under the GNU General Public License, version 3.
         Licensed under the GNU GPL v2 or later.
         SPDX-License-Identifier: GPL-3.0-or-later""",
+    "lgpl": """
+        This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.
+        You should have received a copy of the GNU Lesser General Public License along with this library.
+        Licensed under the GNU Lesser General Public License, version 3.
+        Licensed under the GNU LGPL v2.1 or later.
+        SPDX-License-Identifier: LGPL-2.1-or-later""",
+    "agpl": """
+        This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+        You should have received a copy of the GNU Affero General Public License along with this program.
+        Licensed under the GNU Affero General Public License, version 3.
+        Licensed under the GNU AGPL v3.
+        SPDX-License-Identifier: AGPL-3.0-or-later""",
+    "isc": """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+        Released under the ISC License.
+        This software is licensed under the ISC License.
+        SPDX-License-Identifier: ISC""",
+    "boost": """
+        Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at https://www.boost.org/LICENSE_1_0.txt)
+        Distributed under the Boost Software License, Version 1.0.
+        Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license to use, reproduce, display, distribute, execute, and transmit the Software.
+        SPDX-License-Identifier: BSL-1.0""",
+    "zlib": """
+        This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.
+        Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:
+        Released under the zlib License.
+        SPDX-License-Identifier: Zlib""",
+    "epl": """
+        This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0.
+        Licensed under the Eclipse Public License, version 2.0.
+        SPDX-License-Identifier: EPL-2.0""",
     "mpl": """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
         If a copy of the MPL was not distributed with this file, you can obtain one at the Mozilla website.

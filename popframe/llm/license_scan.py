@@ -11,7 +11,12 @@ paragraph counts as a notice if its family is more likely than not and the
 family's wording confirms it: most of the paragraph's pairs come from the
 notices, or most of one notice's pairs stand in the paragraph.
 
-Paragraphs are lines.  Null or empty texts have none.
+Other licences have no wording here.  What says that something is licensed, but
+confirms no family, is a notice of an unknown licence.
+
+Paragraphs are lines.  One may hold several notices, so its sentences, and
+windows of long sentences, are classified as well as the whole; each family is
+reported once a paragraph.  Null or empty texts have none.
 """
 
 from __future__ import annotations
@@ -30,9 +35,18 @@ from popframe.llm.license_notices import NOTICES
 ORDINARY_PARAGRAPHS = 5_000
 VARIANTS = 60
 CONFIRMED = 0.6
-UNKNOWN = "unknown"
+ORDINARY, UNKNOWN = "ordinary", "unknown"
+# Words of a window; the longest notice fits into one, and every window overlaps the next by half.
+WINDOW = 100
 
 _WORD = re.compile(r"\w+")
+_SENTENCE = re.compile(r"(?<=[.!?;])\s+(?=\W?[A-Z])")
+_HINT = re.compile(r"licen[cs]e|permi(?:ssion|tted)", re.IGNORECASE)
+_LICENSED = re.compile(
+    r"\b(?:licen[cs]ed|released|distributed|published|(?:made )?available|covered|governed)\s(?:[^\s.]+\s){0,4}?(?:under|by)\s(?:[^\s]+\s){0,8}?[^\s]*licen[cs]e\b"
+    r"|\bSPDX-License-Identifier:\s*\w"
+    r"|\bpermission\s(?:is\s(?:hereby\s)?granted|to\suse,\scopy)"
+    r"|\b(?:redistribution|copying and distribution)\s(?:[^\s.]+\s){0,12}?permitted\b", re.IGNORECASE)
 
 
 def grams(text: str) -> set[tuple[str, ...]]:
@@ -45,6 +59,14 @@ def _pairs(found: set[tuple[str, ...]]) -> set[tuple[str, ...]]:
     return {g for g in found if len(g) == 2}
 
 
+def windows(sentence: str) -> list[str]:
+    """A sentence, or its overlapping windows if it is longer than one."""
+    words = sentence.split()
+    if len(words) <= WINDOW:
+        return [sentence]
+    return [" ".join(words[k:k + WINDOW]) for k in range(0, len(words) - WINDOW // 2, WINDOW // 2)]
+
+
 def _notices() -> dict[str, list[str]]:
     return {family: [line.strip() for line in text.strip().splitlines()] for family, text in NOTICES.items()}
 
@@ -54,7 +76,7 @@ class NoticeClassifier:
 
     def __init__(self, ordinary: list[str], seed: int = 7):
         notices = _notices()
-        self.classes = [UNKNOWN, *notices]
+        self.classes = [ORDINARY, *notices]
         self.wording = {family: [_pairs(grams(line)) for line in lines] for family, lines in notices.items()}
         self.known = {g: k for k, g in enumerate(sorted({g for lines in notices.values() for line in lines for g in grams(line)}))}
         rng = np.random.default_rng(seed)
@@ -65,7 +87,8 @@ class NoticeClassifier:
                 texts.extend(self._varied(line, rng) for _ in range(VARIANTS))
                 kinds += [kind] * (VARIANTS + 1)
         # Notices that stand in the corpus sample must not teach that notices are ordinary.
-        plain = [t for t in ordinary if self.confirmed(grams(t))[1] < CONFIRMED]
+        sentences = [_SENTENCE.split(t)[0] for t in ordinary]
+        plain = [t for t in dict.fromkeys([*ordinary, *sentences]) if not _LICENSED.search(t) and self.confirmed(grams(t))[1] < CONFIRMED]
         texts, kinds = texts + plain, np.array(kinds + [0] * len(plain))
         rows = np.zeros((len(texts), len(self.known) + 1), np.float32)
         for row, text in zip(rows, texts):
@@ -104,7 +127,7 @@ class NoticeClassifier:
     def confirmed(self, found: set[tuple[str, ...]], family: str | None = None) -> tuple[str, float]:
         """Family whose wording agrees best with a paragraph's grams, and how much it does."""
         pairs = _pairs(found)
-        best = (UNKNOWN, 0.0)
+        best = (ORDINARY, 0.0)
         for name in [family] if family else self.wording:
             lines = self.wording[name]
             own = len(pairs & set().union(*lines)) / max(1, len(pairs))
@@ -112,17 +135,32 @@ class NoticeClassifier:
         return best
 
     def classify(self, paragraph: str) -> tuple[str, float, float]:
-        """(family or unknown, its probability, agreement with the family's wording)."""
+        """(family or ordinary, its probability, agreement with the family's wording)."""
         found = grams(paragraph)
         known = [self.known[g] for g in found & self.known.keys()]
         if not known:
-            return UNKNOWN, 1.0, 0.0
+            return ORDINARY, 1.0, 0.0
         chances = self._softmax((self.weights[known].sum(0) + self.weights[-1]) / self.temperature)
         best = int(chances.argmax())
         if best == 0 or chances[best] <= 0.5:
-            return UNKNOWN, float(chances[0]), 0.0
+            return ORDINARY, float(chances[0]), 0.0
         agreement = self.confirmed(found, self.classes[best])[1]
-        return (self.classes[best] if agreement >= CONFIRMED else UNKNOWN), float(chances[best]), agreement
+        return (self.classes[best] if agreement >= CONFIRMED else ORDINARY), float(chances[best]), agreement
+
+    def notices(self, paragraph: str) -> list[tuple[str, float, float]]:
+        """(family or unknown, its probability, agreement) of each licence that a paragraph names."""
+        whole = self.classify(paragraph)
+        found = {} if whole[0] == ORDINARY else {whole[0]: whole}
+        sentences = _SENTENCE.split(paragraph)
+        for sentence in sentences:
+            parts = windows(sentence)
+            seen = [whole] if parts == [paragraph] else [self.classify(part) for part in parts]
+            known = [notice for notice in seen if notice[0] != ORDINARY]
+            for notice in known:
+                found[notice[0]] = max(found.get(notice[0], notice), notice, key=lambda x: x[2])
+            if not known and _HINT.search(sentence) and _LICENSED.search(sentence) and (len(sentences) > 1 or whole[0] == ORDINARY):
+                found.setdefault(UNKNOWN, (UNKNOWN, *seen[0][1:]))
+        return list(found.values())
 
 
 def ordinary_paragraphs(docs: DataFrame, most: int = ORDINARY_PARAGRAPHS) -> list[str]:
@@ -135,14 +173,17 @@ def ordinary_paragraphs(docs: DataFrame, most: int = ORDINARY_PARAGRAPHS) -> lis
 
 
 def license_notices(docs: DataFrame, classifier: NoticeClassifier | None = None) -> DataFrame:
-    """(doc_id, paragraph, family, probability, agreement) of every notice; paragraphs count from 0."""
+    """(doc_id, paragraph, family, probability, agreement) of every notice; paragraphs count from 0.
+
+    For an unknown licence, probability is that of ordinary text or of the family that its wording did not confirm.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(classifier or NoticeClassifier(ordinary_paragraphs(docs)))
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(k, number, *found) for k, text in enumerate(batch["text"])
                     for number, line in enumerate((text.as_py() or "").split("\n"))
-                    for found in [shared.value.classify(line)] if found[0] != UNKNOWN]
+                    for found in shared.value.notices(line)]
             if rows:
                 at, *columns = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
