@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popframe.llm import (
-    bpe, decontaminate, fluency, license_scan, line_dedup, quality_rules, secret_scan, sharding, simhash)
+    bpe, decontaminate, fluency, license_scan, line_dedup, quality_rules, repeated_text, secret_scan, sharding, simhash)
 from popframe.sources.tables import read_table
 
 
@@ -59,3 +59,13 @@ def secret_spans(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's secrets: counts by kind, and where they stand."""
     found = secret_scan.scan_secrets(read_table(spark, table_dir, "documents"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_entropy")
+
+
+def unrepeated_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many bytes of every document stand in long strings found elsewhere too, and a digest of the rest."""
+    docs, name = repeated_text.cut_repeats(read_table(spark, table_dir, "documents").select("doc_id", "text"))
+    removed = F.col(f"{name}.removed")
+    return docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.aggregate(removed, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"]).alias("n_removed"),
+        F.size(removed).cast("bigint").alias("n_spans"), F.sha2(f"{name}.kept", 256).alias("kept_sha256"))
