@@ -42,6 +42,8 @@ SIZE = 400
 BATCHES = 4
 # Hashes of 8 bytes that may be sent to every executor; more are joined by a shuffle.
 SENT_ROWS = 1_000_000
+# Entries that a task holds before it passes them on.
+ENTRIES_AT_ONCE = 10_000
 _ENTRY = "head bigint, run bigint, times int, text_hash bigint, first int, last int"
 _MIX, _STIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -86,25 +88,30 @@ def suffix_entries(texts: DataFrame, size: int, head: int) -> DataFrame:
     places packs the first and last places of the strings to look at; null: all of them.
     """
 
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        columns = [np.concatenate(values) for values in zip(*rows)] if rows else [np.empty(0)] * 6
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(values.astype(t.to_pandas_dtype())) for values, t in zip(columns, types)],
+            ["head", "run", "times", "text_hash", "first", "last"])
+
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
         for batch in batches:
-            made = [[np.empty(0, np.int64)] for _ in range(6)]
             for key, text, places in zip(*(batch[k] for k in range(3))):
                 data = text.as_py().encode("utf-8", "replace")
-                spans = joined_places(places.values.to_numpy()) if places.is_valid else [(0, len(data) - size)]
-                for start, end in spans:
+                for start, end in joined_places(places.values.to_numpy()) if places.is_valid else [(0, len(data) - size)]:
                     part = data[start:end + size]
-                    if len(part) >= size:
-                        least, times, first, last = string_runs(part, size, head)
-                        run = np.array([xxhash.xxh64_intdigest(part[a:b]) for a, b in zip(first.tolist(), (last + size).tolist())], np.uint64)
-                        for column, values in zip(made, (
-                                least.view(np.int64), run.view(np.int64), times, np.full(len(first), key.as_py()), first + start, last + start)):
-                            column.append(values)
-            head_, run_, times_, key_, first_, last_ = map(np.concatenate, made)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(head_), pa.array(run_), pa.array(np.minimum(times_, 2).astype(np.int32)), pa.array(key_),
-                 pa.array(first_.astype(np.int32)), pa.array(last_.astype(np.int32))],
-                ["head", "run", "times", "text_hash", "first", "last"])
+                    if len(part) < size:
+                        continue
+                    least, times, first, last = string_runs(part, size, head)
+                    run = np.array([xxhash.xxh64_intdigest(part[a:b]) for a, b in zip(first.tolist(), (last + size).tolist())], np.uint64)
+                    rows.append((least.view(np.int64), run.view(np.int64), np.minimum(times, 2), np.full(len(first), key.as_py()), first + start, last + start))
+                    held += len(first)
+                    if held >= ENTRIES_AT_ONCE:
+                        yield batch_of(rows)
+                        rows, held = [], 0
+        yield batch_of(rows)
 
     return texts.select("text_hash", "text", "places").mapInArrow(entries, _ENTRY)
 
