@@ -48,15 +48,19 @@ def quarantine(status: DataFrame) -> DataFrame:
             .select(*LINE_KEY, "reason", "line"))
 
 
-def backup_candidates(parsed: DataFrame, flags: DataFrame) -> DataFrame:
-    """All distinct lines (header included) of files needing a repair, as stored."""
-    flagged = flags.where(F.col("subtotal") | F.col("shifted")).select(
+def repaired_files(flags: DataFrame) -> DataFrame:
+    """(source_id, file_name, reason) of every file needing a repair."""
+    return flags.where(F.col("subtotal") | F.col("shifted")).select(
         *FILE_KEY,
         F.when(F.col("subtotal") & F.col("shifted"), F.lit("subtotal+shift"))
         .when(F.col("subtotal"), F.lit("subtotal"))
         .otherwise(F.lit("shift")).alias("reason"),
     )
-    return parsed.join(flagged, FILE_KEY, "inner").select(*LINE_KEY, "reason", "line")
+
+
+def original_lines(parsed: DataFrame, repaired: DataFrame) -> DataFrame:
+    """All distinct lines (header included) of the files in ``repaired``, as stored."""
+    return parsed.join(repaired, FILE_KEY, "inner").select(*LINE_KEY, "reason", "line")
 
 
 def repair_report(flags: DataFrame) -> DataFrame:
@@ -144,18 +148,17 @@ def source_freshness(flags: DataFrame) -> DataFrame:
 def duplicate_deliveries(cands: DataFrame) -> DataFrame:
     """Keys delivered by more than one file, and how many distinct versions.
 
-    The keys are found without looking at any counts; only their rows' counts
-    are then compared.
+    Counts are compared by their SHA-256, so one pass over narrow rows finds
+    both numbers.
     """
     key = ["date", "region", "gender"]
-    per_key = cands.groupBy(*key).agg(
-        F.count_distinct("source_id", "file_name").cast("int").alias("n_files"),
+    version = F.sha2(F.array_join(F.col("counts").cast("array<string>"), ","), 256)
+    return cands.select(*key, *FILE_KEY, "landed_at", version.alias("version")).groupBy(*key).agg(
+        F.count_distinct(*FILE_KEY).cast("int").alias("n_files"),
+        F.count_distinct("version").cast("int").alias("n_versions"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     ).where(F.col("n_files") >= 2)
-    versions = (cands.select(*key, "counts").join(per_key.select(*key), key, "left_semi")
-                .groupBy(*key).agg(F.count_distinct("counts").cast("int").alias("n_versions")))
-    return per_key.join(versions, key).select(*key, "n_files", "n_versions", "first_landed", "last_landed")
 
 
 def revision_conflicts(cands: DataFrame, pub: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from popframe.schema import AGE_COLUMNS, FEMALE, KEY, MALE, ROC_YEAR_OFFSET
@@ -59,3 +59,20 @@ def fill_missing_rows(pub: DataFrame, genders: Iterable[str] = (MALE, FEMALE)) -
     imputed = missing.select(*KEY, *[zero.alias(c) for c in AGE_COLUMNS], F.lit(True).alias("imputed"))
     stored = pub.select(*KEY, *AGE_COLUMNS, F.lit(False).alias("imputed"))
     return stored.unionByName(imputed)
+
+
+def fill_between(rows: DataFrame) -> DataFrame:
+    """Series (region, gender) completed with every date between their first and last that others have.
+
+    An added row's counts are the means, age by age, of the series' nearest
+    earlier and later rows, halves rounded away from zero.  ``filled`` marks it;
+    its other columns are those of the earlier row.  Dates nobody has stay
+    gaps.  Only the list of months is collected.
+    """
+    series = Window.partitionBy("region", "gender").orderBy("date")
+    dates = F.array(*(F.lit(r["date"]) for r in rows.select("date").distinct().collect())).cast("array<date>")
+    around = rows.withColumn("next_date", F.lead("date").over(series)).withColumn("next_counts", F.lead("counts").over(series))
+    means = F.zip_with("counts", "next_counts", lambda a, b: F.round((a + b) / 2).cast("bigint"))
+    absent = F.filter(dates, lambda date: (date > F.col("date")) & (date < F.col("next_date")))
+    added = around.withColumn("counts", means).withColumn("date", F.explode(absent)).drop("next_date", "next_counts")
+    return rows.withColumn("filled", F.lit(False)).unionByName(added.withColumn("filled", F.lit(True)))

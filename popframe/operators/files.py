@@ -18,7 +18,7 @@ and joined back, so no file or key is ever gathered into a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from popframe.functions.dates import roc_month_end
@@ -189,12 +189,13 @@ def repaired_cell(age: Column) -> Column:
     return F.when(F.col("shifted"), in_shifted).otherwise(raw)
 
 
-# Joins the count cells of a line for array-level parsing; a control
+# Joins the count cells of a line so that they are treated together; a control
 # character that cannot be part of a number.
 _CELL_SEP = "\u0001"
 # Control characters other than the joining one: the decimal cast would
 # silently trim them, while a cell holding one is not a number.
 _CONTROLS = "".join(chr(c) for c in range(32) if c != 1)
+_PADDED_SEP = f"[{WHITESPACE}]*+{_CELL_SEP}[{WHITESPACE}]*+"
 
 
 def _counts_by_cell() -> Column:
@@ -206,28 +207,34 @@ def _counts_by_cell() -> Column:
 def counts_array() -> Column:
     """ARRAY<BIGINT> of the counts for ages 0 .. 100 (missing or invalid as 0).
 
-    Most rows hold plain ASCII cells without padding.  For those (in files
-    that are not shifted) the cells are joined, commas dropped, split and
-    cast as one array: the element-wise DECIMAL cast accepts exactly the
-    finite decimal numbers and leaves other cells NULL (then 0).  Whether a
-    row qualifies is decided without regular expressions: no white space
-    or control character (``translate`` removes none) and no non-ASCII
-    character (as many bytes as characters).  Every other row takes the
-    cell-by-cell rule, which states it directly.
+    All cells of a line are repaired as one string.  In shifted files the
+    slice starts at the total's position and ends before the header's last,
+    and a dash spoils its cell.  Padding around the separators is cut off, and
+    whatever else is no printable ASCII character becomes a letter: the
+    element-wise DECIMAL cast then accepts exactly the finite decimal numbers
+    and leaves other cells NULL (then 0).  Lines that need neither are told by
+    ``translate`` and their length in bytes, without regular expressions.
+
+    Only a cell that holds the separator itself, or a line without count cells,
+    takes the cell-by-cell rule, which states all this directly.
     """
-    start = F.when(F.col("has_total"), F.lit(4)).otherwise(F.lit(3))
-    cells = F.slice(F.col("fields"), start, len(AGES))
+    shifted = F.col("shifted")
+    start = F.when(F.col("has_total") & ~shifted, F.lit(4)).otherwise(F.lit(3))
+    length = F.when(shifted, F.least(F.greatest(F.col("header_width") - 3, F.lit(0)), F.lit(len(AGES)))).otherwise(F.lit(len(AGES)))
+    cells = F.slice(F.col("fields"), start, length)
     joined = F.array_join(cells, _CELL_SEP)
-    parts = F.split(F.replace(joined, F.lit(","), F.lit("")), _CELL_SEP)
-    plain = (~F.col("shifted") & (F.size(cells) > 0)
-             & (F.length(F.translate(joined, WHITESPACE + _CONTROLS, "")) == F.length(joined))
-             & (F.length(joined) == F.octet_length(joined))
-             & (F.size(parts) == F.size(cells)))
+    plain = ((F.length(F.translate(joined, WHITESPACE + _CONTROLS, "")) == F.length(joined))
+             & (F.length(joined) == F.octet_length(joined)))
+    trimmed = F.btrim(F.regexp_replace(joined, _PADDED_SEP, _CELL_SEP), F.lit(WHITESPACE))
+    tidy = F.when(plain, joined).otherwise(F.regexp_replace(trimmed, r"[^\x01\x21-\x7E]", "x"))
+    numbers_only = F.when(shifted, F.translate(tidy, "-,", "x")).otherwise(F.translate(tidy, ",", ""))
+    parts = F.split(numbers_only, _CELL_SEP)
     numbers = parts.try_cast("array<decimal(38,18)>").try_cast("array<bigint>")
     zeros = F.transform(numbers, lambda x: F.coalesce(x, F.lit(0).cast("bigint")))
     padded = F.concat(zeros, F.array_repeat(F.lit(0).cast("bigint"),
                                             F.greatest(F.lit(len(AGES)) - F.size(zeros), F.lit(0))))
-    return F.when(plain, padded).otherwise(_counts_by_cell())
+    whole = (F.size(cells) > 0) & (F.size(parts) == F.size(cells))
+    return F.when(whole, padded).otherwise(_counts_by_cell())
 
 
 def key_is_bad(region: Column, gender: Column) -> Column:
@@ -299,6 +306,24 @@ def newest_delivery(cands: DataFrame) -> DataFrame:
     return cands.groupBy("date", "region", "gender").agg(F.max_by("counts", order).alias("counts"))
 
 
+def delivered_versions(cands: DataFrame) -> DataFrame:
+    """Every version of each (date, region, gender) with the time span in which it was the newest.
+
+    Of deliveries that landed together the greatest file_name, line_no, then
+    source_id counts.  A delivery that repeats the counts before it opens no
+    version; counts that come back after a change do.  ``valid_to`` is NULL for
+    the newest version.
+    """
+    key = ["date", "region", "gender"]
+    landed = cands.groupBy(*key, "landed_at").agg(
+        F.max_by("counts", F.struct("file_name", "line_no", "source_id")).alias("counts"))
+    in_order = Window.partitionBy(*key).orderBy("landed_at")
+    changed = landed.withColumn("before", F.lag("counts").over(in_order)).where(~F.col("before").eqNullSafe(F.col("counts")))
+    return changed.select(
+        *key, F.row_number().over(in_order).cast("int").alias("version"), F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(in_order).alias("valid_to"), "counts")
+
+
 def to_published_shape(resolved: DataFrame, *more: str) -> DataFrame:
     """Resolved rows in the published table's wide shape (age_0 .. age_100), then the columns ``more``."""
     return resolved.select(

@@ -23,6 +23,7 @@ from popframe.operators.wide import (
     weighted_age_sum,
 )
 from popframe.schema import BANDS, REGION_NAME_HEADER
+from popframe.sinks.tables import written_once
 
 
 def monthly_totals(pub: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -41,16 +42,36 @@ def last_n(totals: DataFrame, key: str | None, n: int = 12) -> DataFrame:
             .where(F.col("_rn") <= n).drop("_rn"))
 
 
+def newest_dates(pub: DataFrame, key: str | None, n: int = 12) -> DataFrame:
+    """The dates that ``last_n`` keeps, found from the key columns alone."""
+    return last_n(pub.select("date", *([key] if key else [])).distinct(), key, n)
+
+
+def recent_totals(pub: DataFrame, key: str | None, n: int = 12) -> DataFrame:
+    """Monthly totals of each group's ``n`` newest dates.
+
+    The oldest of these dates bounds the scan, and a group's own older months
+    leave before anything is summed, so long histories cost only their keys.
+    """
+    shown = newest_dates(pub, key, n)
+    recent = pub.where(F.col("date") >= shown.agg(F.min("date")).scalar())
+    if key is None:
+        return monthly_totals(recent)
+    # Rows are one number wide when they meet the dates, whichever way they are joined.
+    totals = recent.select("date", key, row_total().alias("total")).join(shown, ["date", key], "left_semi")
+    return totals.groupBy("date", key).agg(F.sum("total").cast("bigint").alias("monthly_total"))
+
+
 def last_12_by_region(pub: DataFrame, n: int = 12) -> DataFrame:
-    return last_n(monthly_totals(pub, ["region"]), "region", n).select("date", "region", "monthly_total")
+    return recent_totals(pub, "region", n)
 
 
 def last_12_by_gender(pub: DataFrame, n: int = 12) -> DataFrame:
-    return last_n(monthly_totals(pub, ["gender"]), "gender", n).select("date", "gender", "monthly_total")
+    return recent_totals(pub, "gender", n)
 
 
 def last_12_overall(pub: DataFrame, n: int = 12) -> DataFrame:
-    return last_n(monthly_totals(pub), None, n).select("date", "monthly_total")
+    return recent_totals(pub, None, n)
 
 
 def region_trend_series(pub: DataFrame, region, n: int = 12) -> DataFrame:
@@ -68,7 +89,8 @@ def region_trend_series(pub: DataFrame, region, n: int = 12) -> DataFrame:
 
 def trend_date_bounds(pub: DataFrame, n: int = 12) -> DataFrame:
     """Oldest and newest date shown by the region trend (one row, NULLs if empty)."""
-    return last_12_by_region(pub, n).agg(
+    # A total exists for every date a region has, so no counts are read.
+    return newest_dates(pub, "region", n).agg(
         F.min("date").alias("oldest_date"), F.max("date").alias("latest_date"))
 
 
@@ -77,12 +99,11 @@ def region_month_pivot(pub: DataFrame, n: int = 12) -> DataFrame:
 
     The first column is 區域名 (region name); month columns run oldest to
     newest; a region without a month has NULL there.  Only the short list of
-    month labels is collected to fix the output schema.
+    month labels is collected to fix the output schema; labels and matrix come
+    from one stored copy of the trend.
     """
-    trend = last_12_by_region(pub, n).withColumn("month", F.date_format("date", "yyyy-MM"))
-    # A total exists for every date a region has, so the labels need no counts.
-    shown = last_n(pub.select("date", "region").distinct(), "region", n)
-    months = sorted(r[0] for r in shown.select(F.date_format("date", "yyyy-MM")).distinct().collect())
+    trend = written_once(last_12_by_region(pub, n).withColumn("month", F.date_format("date", "yyyy-MM")), "region_trend")
+    months = sorted(r[0] for r in trend.select("month").distinct().collect())
     matrix = trend.groupBy("region").pivot("month", months).agg(F.first("monthly_total"))
     return matrix.select(F.col("region").alias(REGION_NAME_HEADER),
                          *[F.col(f"`{m}`") for m in months]).orderBy(REGION_NAME_HEADER)

@@ -102,6 +102,11 @@ def resolved_facts(spark: SparkSession, table_dir: str) -> DataFrame:
     return files.resolve_first_delivery(_candidates(spark, table_dir))
 
 
+def versioned_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every delivered version of each monthly row and when it was the newest, to reproduce any past state."""
+    return files.delivered_versions(_candidates(spark, table_dir))
+
+
 def month_error_rates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Share of each dataset-month's rows that are misaligned or contradict their own total."""
     return q.month_error_rates(_status(spark, table_dir))

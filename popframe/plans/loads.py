@@ -20,13 +20,13 @@ from popframe.operators import census_quality as q
 from popframe.operators import completeness, files, trends
 from popframe.operators.wide import ages_array, row_total
 from popframe.plans import census
-from popframe.schema import KEY
+from popframe.schema import FEMALE, KEY, MALE
 from popframe.session import checkpoint_root
-from popframe.sinks import csv_export
-from popframe.sinks.backup import backup_repaired_files as write_backup
+from popframe.sinks import backup, csv_export
 from popframe.sinks.tables import append_absent
 from popframe.sinks.tables import create_table_if_absent as create_table
 from popframe.sinks.tables import replace_table as write_table
+from popframe.sinks.tables import written_once
 from popframe.sources.tables import census_lines, published_population
 
 
@@ -46,12 +46,12 @@ def backup_path(spark: SparkSession, table_dir: str) -> str:
 def backup_repaired_files(spark: SparkSession, table_dir: str) -> DataFrame:
     """Back up the original lines of files needing a subtotal or shift repair.
 
-    Appends only files not backed up before and returns the whole backup.
+    Adds only files not backed up before and returns the whole backup.
     """
-    parsed = files.parse_lines(census_lines(spark, table_dir))
-    flags = files.file_flags(parsed)
-    backup = write_backup(q.backup_candidates(parsed, flags), backup_path(spark, table_dir))
-    return backup.select("source_id", "file_name", "line_no", "reason", "line")
+    parsed, path = files.parse_lines(census_lines(spark, table_dir)), backup_path(spark, table_dir)
+    new = backup.not_backed_up(q.repaired_files(files.file_flags(parsed)), path)
+    backup.add_to_backup(q.original_lines(parsed, new), path)
+    return backup.read_backup(spark, path).select("source_id", "file_name", "line_no", "reason", "line")
 
 
 def _new_folder(spark: SparkSession, job: str) -> str:
@@ -62,32 +62,32 @@ def _resolved(spark: SparkSession, table_dir: str) -> DataFrame:
     return files.to_published_shape(census.resolved_facts(spark, table_dir))
 
 
-def load_months(spark: SparkSession, pub: DataFrame, delivered: DataFrame, target: str) -> DataFrame:
-    """Start ``target`` as a copy of ``pub``, append the delivered rows whose key it lacks, and return those.
+def load_months(spark: SparkSession, pub: DataFrame, delivered: DataFrame, target: str) -> int:
+    """Start ``target`` as a copy of ``pub``, append the delivered rows whose key it lacks, and return their number.
 
-    They are written once beside the target, so what is counted and what is
-    appended is the same.
+    The delivered rows are stored beside the target first, so the files are
+    cleaned once for the dates they touch and for the rows themselves.
     """
     pub.write.partitionBy("date").parquet(target)
     typed = delivered.select(*(F.col(f.name).cast(f.dataType) for f in pub.schema))
-    new = typed.join(pub.select(*KEY), list(KEY), "left_anti")
-    new.write.parquet(f"{target}-new")
-    appended = spark.read.schema(new.schema).parquet(f"{target}-new")
-    append_absent(appended, target, KEY, partition_by=["date"])
-    return appended
+    typed.write.parquet(f"{target}-delivered")
+    return append_absent(spark.read.schema(typed.schema).parquet(f"{target}-delivered"), target, KEY, partition_by=["date"])
+
+
+def _rows_by(table: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return table.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
 def insert_if_absent(spark: SparkSession, table_dir: str) -> DataFrame:
     """Load the newly delivered rows; per date, the rows stored before, those written and the population after."""
     pub = published_population(spark, table_dir)
     target = _new_folder(spark, "insert_if_absent")
-    new = load_months(spark, pub, _resolved(spark, table_dir), target)
-    written = new.groupBy("date").agg(F.count(F.lit(1)).alias("rows_written"))
+    load_months(spark, pub, _resolved(spark, table_dir), target)
     after = spark.read.schema(pub.schema).parquet(target).groupBy("date").agg(
         F.count(F.lit(1)).alias("n"), F.sum(row_total()).cast("bigint").alias("population_after"))
-    rows_written = F.coalesce("rows_written", F.lit(0).cast("bigint"))
-    return after.join(written, "date", "left").select(
-        "date", (F.col("n") - rows_written).alias("rows_before"), rows_written.alias("rows_written"), "population_after")
+    before = F.coalesce("before", F.lit(0).cast("bigint"))
+    return after.join(_rows_by(pub, ["date"], "before"), "date", "left").select(
+        "date", before.alias("rows_before"), (F.col("n") - before).alias("rows_written"), "population_after")
 
 
 def apply_revisions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -138,8 +138,27 @@ def monthly_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
     _replace_staged(spark, table_dir)
     pub = published_population(spark, table_dir)
     target = _new_folder(spark, "monthly_refresh")
-    new = load_months(spark, pub, completeness.exclude_months(_resolved(spark, table_dir), unusable), target)
+    load_months(spark, pub, completeness.exclude_months(_resolved(spark, table_dir), unusable), target)
     loaded = completeness.exclude_months(spark.read.schema(pub.schema).parquet(target), unusable)
-    counted = new.groupBy("date", "region").agg(F.count(F.lit(1)).alias("new_rows"))
-    return trends.last_12_by_region(loaded).join(counted, ["date", "region"], "left").select(
-        "date", "region", "monthly_total", F.coalesce("new_rows", F.lit(0).cast("bigint")).alias("new_rows"))
+    keys = ["date", "region"]
+    return (trends.last_12_by_region(loaded).join(_rows_by(loaded, keys, "after"), keys)
+            .join(_rows_by(pub, keys, "before"), keys, "left")
+            .select(*keys, "monthly_total", (F.col("after") - F.coalesce("before", F.lit(0))).alias("new_rows")))
+
+
+def trusted_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The whole cleaning in one run, written as a table of its own: what analysts can take as the history.
+
+    The newest delivery of every row counts, mistyped jumps become the mean of
+    their neighbours, months missing from a series are filled from those
+    around them, and months known to be unusable are left out.
+    """
+    backup_repaired_files(spark, table_dir)
+    newest = files.newest_delivery(files.candidates(census.cleaned_wide(spark, table_dir))).where(F.col("gender").isin(MALE, FEMALE))
+    usable = completeness.exclude_months(newest, completeness.roc_months(completeness.UNUSABLE_MONTHS))
+    mended = written_once(q.repair_spikes(usable).withColumnRenamed("n_repaired", "n_replaced"), "mended_history")
+    history = completeness.fill_between(mended)
+    replaced = F.when(F.col("filled"), F.lit(0)).otherwise(F.col("n_replaced")).alias("n_replaced")
+    finished = history.select(*KEY, "counts", replaced, "filled")
+    version = write_table(finished, f"{output_root(spark)}/trusted_history/{_folder_for(table_dir)}")
+    return spark.read.schema(finished.schema).parquet(version).select(finished.columns)

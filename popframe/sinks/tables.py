@@ -12,9 +12,11 @@ from __future__ import annotations
 from typing import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from popframe.session import checkpoint_root
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds committed data (a visible file or partition folder)."""
@@ -36,16 +38,19 @@ def append_absent(rows: DataFrame, path: str, key: Sequence[str],
     """Append the rows of ``rows`` whose ``key`` is not stored at ``path`` yet.
 
     Returns the number of rows written, counted while writing.  ``rows``
-    must hold at most one row per key (resolve duplicates first).
+    must hold at most one row per key (resolve duplicates first).  With
+    ``partition_by``, only partitions that ``rows`` has values of are read; it
+    is then read twice, so it should be a stored table.
     """
     spark = rows.sparkSession
     key = list(key)
     new = rows
     if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(*key)
-        new = rows.join(stored, key, "left_anti")
-    from pyspark.sql import Observation
-
+        stored = spark.read.parquet(path)
+        for column in partition_by:
+            touched = [r[0] for r in rows.select(column).distinct().collect()]
+            stored = stored.where(F.col(column).isin([value for value in touched if value is not None]))
+        new = rows.join(stored.select(*key), key, "left_anti")
     seen = Observation("append_absent")
     observed = new.observe(seen, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("append")
@@ -55,6 +60,21 @@ def append_absent(rows: DataFrame, path: str, key: Sequence[str],
     return int(seen.get.get("rows", 0))
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table of its own in the session's shared folder, for results that are used more than once.
+
+    A session without such a folder gets ``df`` itself, which is then computed
+    at each use.
+    """
+    try:
+        root = checkpoint_root(df.sparkSession)
+    except RuntimeError:
+        return df
+    path = f"{root}/popframe/{name}/{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def create_table_if_absent(spark: SparkSession, path: str, schema: str) -> None:
     """Create an empty Parquet table with ``schema`` unless one exists."""
     if not table_exists(spark, path):

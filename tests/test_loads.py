@@ -80,9 +80,9 @@ def test_insert_if_absent(spark, tables):
 def test_a_repeated_load_writes_nothing(spark, tables, tmp_path):
     pub = spark.read.parquet(f"{tables}/published_population.parquet")
     delivered = census.ingest_monthly_files(spark, tables)
-    assert loads.load_months(spark, pub, delivered, str(tmp_path / "one")).count() == 3
+    assert loads.load_months(spark, pub, delivered, str(tmp_path / "one")) == 3
     loaded = spark.read.schema(pub.schema).parquet(str(tmp_path / "one"))
-    assert loads.load_months(spark, loaded, delivered, str(tmp_path / "two")).count() == 0
+    assert loads.load_months(spark, loaded, delivered, str(tmp_path / "two")) == 0
     assert rows(spark.read.schema(pub.schema).parquet(str(tmp_path / "two"))) == rows(loaded)
 
 

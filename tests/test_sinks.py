@@ -38,7 +38,7 @@ def test_backup_rerun_adds_nothing(spark, sf001, tmp_path):
         assert again.count() == first
         lines = spark.read.parquet(f"{sf001}/census_lines.parquet")
         parsed = files.parse_lines(lines)
-        expected = q.backup_candidates(parsed, files.file_flags(parsed))
+        expected = q.original_lines(parsed, q.repaired_files(files.file_flags(parsed)))
         got_rows = sorted(tuple(r) for r in again.collect())
         assert got_rows == sorted(tuple(r) for r in expected.collect())
         assert len(set(r[:3] for r in got_rows)) == len(got_rows)
