@@ -2,14 +2,14 @@
 
 Fixed base rules reject texts that are too short or repeat themselves.  Further
 rules compare a rate (symbols, repeated words, repeated lines, word length)
-with a cutoff for each language.  A cutoff is used only if labelled good
-documents prove that it rejects few of them: for every candidate the exact
-binomial probability of seeing so few false rejections, were the true rate at
-its limit, must be below the error level.  Candidates are tried from lenient to
-strict and the first failure ends the series, which needs no correction; the
-error level is divided by the number of languages and rules, and the allowed
-rate by the number of rules.  With ``CONFIDENCE`` for all cutoffs together, the
-rules reject at most ``FALSE_REJECTION`` of the good documents of any language.
+with a cutoff for each language.  The cutoffs of all rules tighten together, in
+the levels of ``CUTOFFS``.  A level is used only if labelled good documents prove
+that it rejects few of them: the exact binomial probability of seeing so few false
+rejections by any of its rules, were the true rate ``FALSE_REJECTION``, must be
+below the error level.  Levels are tried from lenient to strict and the first
+failure ends the series, which needs no correction; the error level is divided by
+the number of languages.  With ``CONFIDENCE`` for all languages together, the rules
+reject at most ``FALSE_REJECTION`` of the good documents of any.
 
 Everything is column expressions, aggregations and joins.  Null text has no
 words.  A null language is one of its own; a language with too few labelled
@@ -18,6 +18,8 @@ documents gets no cutoffs, so only the base rules apply to it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +32,12 @@ MAX_REPEATED_PERCENT = 50
 _SPACE = r"[\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
 
-# Rates and their candidate cutoffs, from lenient to strict.
+# Rates and their cutoffs, one for each level from lenient to strict.
 CUTOFFS = {
     "symbols_per_100_words": (400, 300, 200, 150, 100, 75, 50, 35, 25, 15, 10, 5),
-    "repeated_words_percent": (45, 40, 35, 30, 25, 20, 15, 10),
-    "repeated_lines_percent": (80, 70, 60, 50, 40, 30, 20),
-    "chars_per_word": (40, 30, 25, 20, 18, 16, 14, 12, 11, 10),
+    "repeated_words_percent": (48, 45, 43, 40, 38, 35, 30, 28, 25, 20, 15, 10),
+    "repeated_lines_percent": (80, 75, 70, 65, 60, 55, 50, 45, 40, 35, 30, 20),
+    "chars_per_word": (40, 35, 30, 25, 20, 18, 16, 14, 13, 12, 11, 10),
 }
 
 
@@ -81,6 +83,11 @@ def rates() -> dict[str, Column]:
     }
 
 
+def _above(cutoffs: dict[str, object]) -> Column:
+    """Whether any rate is above its cutoff."""
+    return reduce(Column.__or__, (rate > cutoffs[rule] for rule, rate in rates().items()))
+
+
 def log_binomial_tail(k: Column, n: Column, rate: float) -> Column:
     """Natural log of the probability of at most ``k`` hits in ``n`` trials at ``rate``."""
     start = n * F.log1p(F.lit(-rate))
@@ -95,24 +102,22 @@ def log_binomial_tail(k: Column, n: Column, rate: float) -> Column:
 
 
 def proved_cutoffs(good: DataFrame, false_rejection: float = FALSE_REJECTION, confidence: float = CONFIDENCE) -> DataFrame:
-    """(lang, one column for each rule): the strictest proved cutoff, null where none is.
+    """(lang, one column for each rule): the cutoffs of the strictest proved level; no row for a language without one.
 
     ``good`` has the measures of labelled good documents that pass the base rules.
     """
-    allowed = false_rejection / len(CUTOFFS)
-    hits = [F.count(F.when(rates()[rule] > cutoff, 1)).alias(f"{rule}:{cutoff}") for rule, series in CUTOFFS.items() for cutoff in series]
+    levels = [dict(zip(CUTOFFS, level)) for level in zip(*CUTOFFS.values())]
+    hits = [F.count(F.when(_above(level), 1)).alias(f"hits_{k}") for k, level in enumerate(levels)]
     counted = stored(good.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), *hits), "cutoff-trials")
-    languages = max(1, counted.count())
     tried = counted.select("lang", "n", F.explode(F.array(*(
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"`{rule}:{cutoff}`").alias("k"))
-        for rule, series in CUTOFFS.items() for cutoff in series))).alias("t")).select("lang", "n", "t.*")
-    level = F.ln(F.lit((1 - confidence) / (languages * len(CUTOFFS))))
+        F.struct(F.lit(k).alias("level"), F.col(f"hits_{k}").alias("k"), *(F.lit(cutoff).alias(rule) for rule, cutoff in level.items()))
+        for k, level in enumerate(levels)))).alias("t")).select("lang", "n", "t.*")
+    error = F.ln(F.lit((1 - confidence) / max(1, counted.count())))
     # More hits than the allowed rate gives on average prove nothing; that also bounds the sum.
-    proved = (F.col("k") <= allowed * F.col("n")) & F.when(
-        F.col("k") <= allowed * F.col("n"), log_binomial_tail(F.col("k"), F.col("n"), allowed) <= level)
-    lenient_first = Window.partitionBy("lang", "rule").orderBy(F.desc("cutoff"))
+    proved = F.when(F.col("k") <= false_rejection * F.col("n"), log_binomial_tail(F.col("k"), F.col("n"), false_rejection) <= error)
+    lenient_first = Window.partitionBy("lang").orderBy("level")
     usable = tried.withColumn("proved", F.min(F.coalesce(proved, F.lit(False))).over(lenient_first)).where("proved")
-    return usable.groupBy("lang").agg(*(F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(rule) for rule in CUTOFFS))
+    return usable.groupBy("lang").agg(F.max(F.struct("level", *CUTOFFS)).alias("last")).select("lang", *(f"last.{rule}" for rule in CUTOFFS))
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -121,7 +126,6 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     good = labels.where("quality = 1").select("doc_id").distinct()
     cutoffs = stored(proved_cutoffs(measured.where("NOT base_failed").join(good, "doc_id", "left_semi")), "cutoffs")
     limits = cutoffs.select(F.col("lang").alias("of_lang"), F.struct(*CUTOFFS).alias("most"))
-    above = [F.coalesce(rate > F.col(f"most.{rule}"), F.lit(False)) for rule, rate in rates().items()]
-    rejected = above[0] | above[1] | above[2] | above[3]
+    rejected = F.coalesce(_above({rule: F.col(f"most.{rule}") for rule in CUTOFFS}), F.lit(False))
     met = measured.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     return met.select(*measured.columns, (~F.col("base_failed") & ~rejected).alias("kept"))
