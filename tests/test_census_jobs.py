@@ -279,3 +279,11 @@ def test_spike_repair_replaces_exactly_the_spikes(spark, request, brute, tables)
         assert r.n_repaired == sum(1 for a in range(101)
                                    if (r.date, r.region, r.gender, a) in spikes
                                    and int(spikes[(r.date, r.region, r.gender, a)] + 0.5) != before[a])
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lines_are_split_once_for_the_audit(spark, sf001):
+    assert _plan(census.audit_value_types(spark, sf001)).count("regexp_extract_all") == 1
