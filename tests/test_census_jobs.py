@@ -287,3 +287,8 @@ def _plan(df):
 
 def test_lines_are_split_once_for_the_audit(spark, sf001):
     assert _plan(census.audit_value_types(spark, sf001)).count("regexp_extract_all") == 1
+
+
+def test_lines_are_not_split_before_they_are_dealt_out(spark, sf001):
+    before_shuffle = _plan(census.detect_spikes(spark, sf001)).split("RepartitionByExpression")[1:]
+    assert before_shuffle and not any("regexp_extract_all" in part.split("Relation")[0] for part in before_shuffle)
