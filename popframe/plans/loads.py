@@ -26,7 +26,7 @@ from popframe.sinks import backup, csv_export
 from popframe.sinks.tables import append_absent
 from popframe.sinks.tables import create_table_if_absent as create_table
 from popframe.sinks.tables import replace_table as write_table
-from popframe.sinks.tables import written_once
+from popframe.sinks.tables import write_by, written_once
 from popframe.sources.tables import census_lines, published_population
 
 
@@ -99,7 +99,7 @@ def apply_revisions(spark: SparkSession, table_dir: str) -> DataFrame:
               .when(F.col("counts").isNotNull() & ~F.col("stored").eqNullSafe(F.col("counts")), "revised").otherwise("unchanged"))
     revised = met.select(*KEY, change.alias("change"), F.coalesce("counts", "stored").alias("counts"))
     target = _new_folder(spark, "apply_revisions")
-    files.to_published_shape(revised, "change").write.partitionBy("date").parquet(target)
+    write_by(files.to_published_shape(revised, "change"), target, ["date"])
     back = spark.read.schema(files.to_published_shape(revised, "change").schema).parquet(target)
     return back.select(*KEY, "change", ages_array().alias("counts"))
 

@@ -33,6 +33,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def gathered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` with the rows of each ``partition_by`` folder brought together for writing.
+
+    Otherwise every task would leave a small file in every folder.  Folders
+    with many rows still get several files.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def write_by(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write ``df`` as a new table at ``path`` with a folder for each value of ``partition_by``."""
+    gathered(df, partition_by).write.partitionBy(*partition_by).parquet(path)
+
+
 def append_absent(rows: DataFrame, path: str, key: Sequence[str],
                   partition_by: Sequence[str] = ()) -> int:
     """Append the rows of ``rows`` whose ``key`` is not stored at ``path`` yet.

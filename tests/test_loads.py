@@ -1,6 +1,8 @@
 """Loads, exports and repairs on a small set of hand-written files."""
 
 import datetime as dt
+from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from popframe.functions.text import clean_line
 from popframe.operators import completeness, files, portal
 from popframe.plans import census, dashboard, loads, reports
 from popframe.schema import AGE_COLUMNS, KEY
+from popframe.sinks.tables import write_by
 
 AGES = [f"{a}歲" for a in range(100)] + ["100歲以上"]
 MAY, JUNE, JULY = dt.date(2021, 5, 31), dt.date(2021, 6, 30), dt.date(2021, 7, 31)
@@ -178,3 +181,11 @@ def test_stream_reads_a_folder_of_part_files(spark, tables, tmp_path):
     lines.repartition(5, "line_no", "file_name").write.parquet(str(tmp_path / "split" / "census_lines.parquet"))
     assert rows(monthly_totals.stream_monthly_totals(spark, str(tmp_path / "split"))) == [
         (MAY, "甲區", 101 * 9000), (JUNE, "甲區", 101 * 6000), (JULY, "甲區", 101 * 7000)]
+
+
+def test_a_month_is_written_by_one_task(spark, scratch_dir):
+    rows = spark.range(0, 600, numPartitions=6).selectExpr("id % 3 AS month", "id")
+    path = f"{scratch_dir}/months-{uuid4().hex}"
+    write_by(rows, path, ["month"])
+    assert len(list(Path(path).glob("month=*/*.parquet"))) == 3
+    assert spark.read.parquet(path).count() == 600
