@@ -68,7 +68,7 @@ def load_months(spark: SparkSession, pub: DataFrame, delivered: DataFrame, targe
     The delivered rows are stored beside the target first, so the files are
     cleaned once for the dates they touch and for the rows themselves.
     """
-    pub.write.partitionBy("date").parquet(target)
+    write_by(pub, target, ["date"])
     typed = delivered.select(*(F.col(f.name).cast(f.dataType) for f in pub.schema))
     typed.write.parquet(f"{target}-delivered")
     return append_absent(spark.read.schema(typed.schema).parquet(f"{target}-delivered"), target, KEY, partition_by=["date"])

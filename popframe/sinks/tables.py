@@ -66,7 +66,8 @@ def append_absent(rows: DataFrame, path: str, key: Sequence[str],
             stored = stored.where(F.col(column).isin([value for value in touched if value is not None]))
         new = rows.join(stored.select(*key), key, "left_anti")
     seen = Observation("append_absent")
-    observed = new.observe(seen, F.count(F.lit(1)).alias("rows"))
+    # Counted after the rows are gathered: Spark drops the count with an empty shuffle.
+    observed = gathered(new, partition_by).observe(seen, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
