@@ -115,7 +115,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("date
     earlier = _versions(spark, path)
     number = int(earlier[-1].split("-")[1]) + 1 if earlier else 1
     version = f"{path}/version-{number:09d}-{uuid4().hex[:8]}"
-    df.write.partitionBy(*partition_by).parquet(version)
+    write_by(df, version, partition_by)
     return version
 
 
