@@ -128,3 +128,21 @@ def test_later_lines_of_the_same_document_go(spark):
     line = "The committee met again on Monday, the third of May, to hear all the people who had written."
     docs = spark.createDataFrame([(1, f"{line}\nBetween.\n{line.replace('people', 'persons')}")], "doc_id long, text string")
     assert line_dedup.dedup_lines(docs)[0].first().text == f"{line}\nBetween."
+
+
+def test_crowds_led_by_one_line_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "WORD_CROWD", 4)
+    draw = random.Random(5)
+    # Made-up lines, a letter for each word; each changes up to three words of an earlier one.
+    lines = ["".join(draw.choices("abcdefgh", k=60))]
+    while len(lines) < 60:
+        line = list(draw.choice(lines))
+        for at in draw.sample(range(60), draw.choice([1, 2, 3, 5])):
+            line[at] = draw.choice("ijklmnop")
+        lines.append("".join(line))
+    rows = [(k, 1, line, (k, 0), 3) for k, line in enumerate(lines)]
+    known = spark.createDataFrame(rows, "line_hash long, key long, words string, first struct<doc_id:long,place:int>, limit int")
+    found = {r.line_hash for r in line_dedup._reworded(known.select("line_hash", "key"), known.drop("key")).collect()}
+    # Only replaced letters count here: no pair is nearer by a shift.
+    differ = lambda a, b: sum(x != y for x, y in zip(a, b))
+    assert found == {k for k, line in enumerate(lines) if any(differ(line, other) <= 3 for other in lines[:k])}
