@@ -8,7 +8,7 @@ from popframe.operators import census_quality as q
 from popframe.operators import files
 from popframe.plans import census, loads
 from popframe.schema import AGE_COLUMNS
-from popframe.sinks.csv_export import write_clean_csv
+from popframe.sinks.csv_export import read_clean_csv, write_clean_csv
 from popframe.sinks.tables import append_absent
 
 SCHEMA = "date date, region string, gender string, " + ", ".join(f"{c} int" for c in AGE_COLUMNS)
@@ -81,3 +81,17 @@ def test_backup_matches_reference_sql(spark, sf001, tmp_path):
     finally:
         spark.conf.unset("popframe.output.dir")
     assert_same(got, rows_of_duck(duck(sf001), reference_sql.load("backup_repaired_files")))
+
+
+def test_clean_csv_writes_nothing_beside_each_file(spark, tmp_path):
+    # File names and regions made up for the test.
+    names = ["11406 a=b:c%d.csv", "11406+'x'#[1].csv"]
+    rows = [(7, name, n, dt.date(2025, 6, 30), region, "男", [n] * 101)
+            for name in names for n, region in ((3, ' a,"b"\\\n'), (2, ""), (2, "桃園區"))]
+    cleaned = spark.createDataFrame(
+        rows, "source_id bigint, file_name string, line_no int, date date, region string, gender string, counts array<bigint>")
+    write_clean_csv(cleaned, str(tmp_path / "csv"))
+    folders = list((tmp_path / "csv" / "source_id=7").iterdir())
+    assert [len(list(folder.iterdir())) for folder in folders] == [1, 1]
+    back = [tuple(r) for r in read_clean_csv(spark, str(tmp_path / "csv")).collect()]
+    assert sorted(back) == sorted((s, f, d, r, g, c) for s, f, _, d, r, g, c in rows)
