@@ -189,3 +189,10 @@ def test_a_month_is_written_by_one_task(spark, scratch_dir):
     write_by(rows, path, ["month"])
     assert len(list(Path(path).glob("month=*/*.parquet"))) == 3
     assert spark.read.parquet(path).count() == 600
+
+
+def test_lineage_resolves_deliveries_once(spark, tables):
+    spark.createDataFrame([], "page_id long, dataset_id long, url string, fetched_at timestamp, html string").write.parquet(f"{tables}/portal_pages.parquet")
+    spark.createDataFrame([], "url string, requested_at timestamp, status int, content_disposition string").write.parquet(f"{tables}/download_log.parquet")
+    plan = census.published_row_lineage(spark, tables)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("min_by(") == 1
