@@ -104,16 +104,16 @@ def apply_revisions(spark: SparkSession, table_dir: str) -> DataFrame:
     return back.select(*KEY, "change", ages_array().alias("counts"))
 
 
-def _replace_staged(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Replace the staged table of cleaned rows, one folder for each table folder, and read it back."""
-    rows = files.to_published_shape(census.cleaned_wide(spark, table_dir))
+def _replace_staged(spark: SparkSession, table_dir: str, cleaned: DataFrame) -> DataFrame:
+    """Replace the staged table of ``cleaned`` rows, one folder for each table folder, and read it back."""
+    rows = files.to_published_shape(cleaned)
     version = write_table(rows, f"{output_root(spark)}/staged/{_folder_for(table_dir)}")
     return spark.read.schema(rows.schema).parquet(version)
 
 
 def replace_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rebuild the staged table from all landed files; its rows with the counts as one list."""
-    return _replace_staged(spark, table_dir).select(*KEY, ages_array().alias("counts"))
+    return _replace_staged(spark, table_dir, census.cleaned_wide(spark, table_dir)).select(*KEY, ages_array().alias("counts"))
 
 
 def create_table_if_absent(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -135,10 +135,12 @@ def monthly_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
     """Back up, stage, load, and renew the region trend from the loaded table; unusable months are left out."""
     unusable = completeness.roc_months(completeness.UNUSABLE_MONTHS)
     backup_repaired_files(spark, table_dir)
-    _replace_staged(spark, table_dir)
+    cleaned = written_once(census.cleaned_wide(spark, table_dir), "cleaned_files")
+    _replace_staged(spark, table_dir, cleaned)
+    delivered = files.to_published_shape(files.resolve_first_delivery(files.candidates(cleaned)))
     pub = published_population(spark, table_dir)
     target = _new_folder(spark, "monthly_refresh")
-    load_months(spark, pub, completeness.exclude_months(_resolved(spark, table_dir), unusable), target)
+    load_months(spark, pub, completeness.exclude_months(delivered, unusable), target)
     loaded = completeness.exclude_months(spark.read.schema(pub.schema).parquet(target), unusable)
     keys = ["date", "region"]
     return (trends.last_12_by_region(loaded).join(_rows_by(loaded, keys, "after"), keys)

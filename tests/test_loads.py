@@ -191,6 +191,13 @@ def test_a_month_is_written_by_one_task(spark, scratch_dir):
     assert spark.read.parquet(path).count() == 600
 
 
+def test_files_are_cleaned_once(spark, tables, monkeypatch):
+    cleaned, calls = census.cleaned_wide, []
+    monkeypatch.setattr(census, "cleaned_wide", lambda *args: calls.append(args) or cleaned(*args))
+    loads.monthly_refresh(spark, tables)
+    assert len(calls) == 1
+
+
 def test_lineage_resolves_deliveries_once(spark, tables):
     spark.createDataFrame([], "page_id long, dataset_id long, url string, fetched_at timestamp, html string").write.parquet(f"{tables}/portal_pages.parquet")
     spark.createDataFrame([], "url string, requested_at timestamp, status int, content_disposition string").write.parquet(f"{tables}/download_log.parquet")
