@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from popframe.functions import (
+    clean_line,
     disposition_file_name,
     normalize_gender,
     normalize_region,
@@ -114,3 +115,9 @@ def test_cells_holding_the_join_character_take_the_cell_rule(spark):
     df = spark.createDataFrame([(fields, False, False, 4)],
                                "fields array<string>, has_total boolean, shifted boolean, header_width int")
     assert df.select(counts_array()).first()[0] == [0, 7] + [0] * 99
+
+
+def test_clean_line_needs_no_regular_expression(spark):
+    df = spark.createDataFrame([("\ufeff\ufeffa\r\r",), ("\r",), ("",), ("a\r\n",), (None,)], "line string")
+    assert [r[0] for r in df.select(clean_line("line")).collect()] == ["\ufeffa\r", "", "", "a\r\n", None]
+    assert "regexp" not in str(clean_line("line"))
