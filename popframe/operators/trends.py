@@ -47,23 +47,28 @@ def newest_dates(pub: DataFrame, key: str | None, n: int = 12) -> DataFrame:
     return last_n(pub.select("date", *([key] if key else [])).distinct(), key, n)
 
 
-def recent_totals(pub: DataFrame, key: str | None, n: int = 12) -> DataFrame:
+def recent_totals(pub: DataFrame, key: str | None, n: int = 12, n_rows: str | None = None) -> DataFrame:
     """Monthly totals of each group's ``n`` newest dates.
 
     The oldest of these dates bounds the scan, and a group's own older months
     leave before anything is summed, so long histories cost only their keys.
+    With a key, ``n_rows`` names a column for the number of rows in each total.
     """
-    shown = newest_dates(pub, key, n)
+    # Rows without a date or key meet none of these dates.  Leaving them out here makes the bound
+    # and the join ask for the same dates, so that Spark finds them once.
+    known = F.col("date").isNotNull() & (F.col(key).isNotNull() if key else F.lit(True))
+    shown = newest_dates(pub.where(known), key, n)
     recent = pub.where(F.col("date") >= shown.agg(F.min("date")).scalar())
     if key is None:
         return monthly_totals(recent)
     # Rows are one number wide when they meet the dates, whichever way they are joined.
     totals = recent.select("date", key, row_total().alias("total")).join(shown, ["date", key], "left_semi")
-    return totals.groupBy("date", key).agg(F.sum("total").cast("bigint").alias("monthly_total"))
+    counted = [F.count(F.lit(1)).alias(n_rows)] if n_rows else []
+    return totals.groupBy("date", key).agg(F.sum("total").cast("bigint").alias("monthly_total"), *counted)
 
 
-def last_12_by_region(pub: DataFrame, n: int = 12) -> DataFrame:
-    return recent_totals(pub, "region", n)
+def last_12_by_region(pub: DataFrame, n: int = 12, n_rows: str | None = None) -> DataFrame:
+    return recent_totals(pub, "region", n, n_rows)
 
 
 def last_12_by_gender(pub: DataFrame, n: int = 12) -> DataFrame:

@@ -143,8 +143,7 @@ def monthly_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
     load_months(spark, pub, completeness.exclude_months(delivered, unusable), target)
     loaded = completeness.exclude_months(spark.read.schema(pub.schema).parquet(target), unusable)
     keys = ["date", "region"]
-    return (trends.last_12_by_region(loaded).join(_rows_by(loaded, keys, "after"), keys)
-            .join(_rows_by(pub, keys, "before"), keys, "left")
+    return (trends.last_12_by_region(loaded, n_rows="after").join(_rows_by(pub, keys, "before"), keys, "left")
             .select(*keys, "monthly_total", (F.col("after") - F.coalesce("before", F.lit(0))).alias("new_rows")))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from popframe.functions import ratio_half_up, split_csv_fields
 from popframe.functions.text import clean_line
-from popframe.operators import completeness, files, portal
+from popframe.operators import completeness, files, portal, trends
 from popframe.plans import census, dashboard, loads, reports
 from popframe.schema import AGE_COLUMNS, KEY
 from popframe.sinks.tables import write_by
@@ -203,3 +203,12 @@ def test_lineage_resolves_deliveries_once(spark, tables):
     spark.createDataFrame([], "url string, requested_at timestamp, status int, content_disposition string").write.parquet(f"{tables}/download_log.parquet")
     plan = census.published_row_lineage(spark, tables)._jdf.queryExecution().analyzed().toString()
     assert plan.count("min_by(") == 1
+
+
+def test_newest_dates_of_a_trend_are_found_once(spark):
+    rows_in = [(MAY, "甲區", 1), (JUNE, "甲區", 2), (JUNE, "甲區", 3), (JULY, None, 4), (None, "甲區", 5), (MAY, "乙區", 6), (None, None, 7)]
+    pub = spark.createDataFrame([(d, r, *[n] * 101) for d, r, n in rows_in], f"date date, region string, {', '.join(f'{c} int' for c in AGE_COLUMNS)}")
+    trend = trends.last_12_by_region(pub, n=1, n_rows="rows")
+    assert rows(trend) == [(MAY, "乙區", 606, 1), (JUNE, "甲區", 505, 2)]
+    plan = trend._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
