@@ -43,12 +43,14 @@ def backup_path(spark: SparkSession, table_dir: str) -> str:
     return f"{output_root(spark)}/backup_repaired_files/{_folder_for(table_dir)}"
 
 
-def backup_repaired_files(spark: SparkSession, table_dir: str) -> DataFrame:
+def backup_repaired_files(spark: SparkSession, table_dir: str, landed: DataFrame | None = None) -> DataFrame:
     """Back up the original lines of files needing a subtotal or shift repair.
 
-    Adds only files not backed up before and returns the whole backup.
+    Adds only files not backed up before and returns the whole backup.  A
+    caller that has the landed lines of these files already passes them.
     """
-    parsed, path = files.parse_lines(census_lines(spark, table_dir)), backup_path(spark, table_dir)
+    lines = census_lines(spark, table_dir) if landed is None else landed
+    parsed, path = files.parse_lines(lines), backup_path(spark, table_dir)
     new = backup.not_backed_up(q.repaired_files(files.file_flags(parsed)), path)
     backup.add_to_backup(q.original_lines(parsed, new), path)
     return backup.read_backup(spark, path).select("source_id", "file_name", "line_no", "reason", "line")
@@ -134,8 +136,9 @@ def write_clean_csv(spark: SparkSession, table_dir: str) -> DataFrame:
 def monthly_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
     """Back up, stage, load, and renew the region trend from the loaded table; unusable months are left out."""
     unusable = completeness.roc_months(completeness.UNUSABLE_MONTHS)
-    backup_repaired_files(spark, table_dir)
-    cleaned = written_once(census.cleaned_wide(spark, table_dir), "cleaned_files")
+    checked = written_once(census.cleaned_wide(spark, table_dir, True), "cleaned_files")
+    backup_repaired_files(spark, table_dir, files.repaired_originals(checked))
+    cleaned = files.loadable_rows(checked)
     _replace_staged(spark, table_dir, cleaned)
     delivered = files.to_published_shape(files.resolve_first_delivery(files.candidates(cleaned)))
     pub = published_population(spark, table_dir)

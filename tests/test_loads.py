@@ -12,6 +12,7 @@ from popframe.functions.text import clean_line
 from popframe.operators import completeness, files, portal, trends
 from popframe.plans import census, dashboard, loads, reports
 from popframe.schema import AGE_COLUMNS, KEY
+from popframe.sinks import backup
 from popframe.sinks.tables import write_by
 
 AGES = [f"{a}歲" for a in range(100)] + ["100歲以上"]
@@ -212,3 +213,18 @@ def test_newest_dates_of_a_trend_are_found_once(spark):
     assert rows(trend) == [(MAY, "乙區", 606, 1), (JUNE, "甲區", 505, 2)]
     plan = trend._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in plan
+
+
+def test_refresh_backs_up_repaired_files_from_the_same_pass(spark, tmp_path, monkeypatch):
+    # Made-up files: one whose totals were left out, with a byte-order mark, quotes and a note, and one in order.
+    shifted = [list(x) for x in csv_file(1, "11005a.csv", 1, [("甲區", "男", 7, 7), ("乙區", "女", 8, 8)])]
+    shifted[0][3], shifted[2][3] = "\ufeff" + shifted[0][3], shifted[2][3].replace("乙區", '"乙區"') + "\r"
+    shifted.append([1, "11005a.csv", 4, "註", shifted[0][4]])
+    path = save_tables(spark, tmp_path, [tuple(x) for x in shifted + shifted[:2]] + csv_file(1, "11007.csv", 2, [("甲區", "男", 4000)]))
+    reads, read = [], census.census_lines
+    for plans in (census, loads):
+        monkeypatch.setattr(plans, "census_lines", lambda *args: reads.append(args) or read(*args))
+    assert rows(loads.monthly_refresh(spark, path)) == [(MAY, "乙區", 808, 1), (MAY, "甲區", 707, 1), (JULY, "甲區", 404000, 1)]
+    assert len(reads) == 1
+    kept = backup.read_backup(spark, loads.backup_path(spark, path))
+    assert rows(kept.select("line_no", "reason", "line")) == [(n, "shift", line) for _, _, n, line, _ in shifted]
