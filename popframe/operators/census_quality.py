published_row_lineage: shuffle landed lines once and no counts after they are compared

Symptom: the query shuffled about seven times as many bytes as it reads.
Evidence: the stored and the delivered counts of every row, 195 MB, went through the join with the downloads, although only the outcome of their comparison is needed; the landed lines were shuffled twice, 84 MB each, because a filter on the file's month reached only one of two equal exchanges.
Fix: the counts are compared before that join, and files whose name has no month leave before either exchange, which Spark then shares.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 636 -> 605 s, shuffle 5.49 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.82 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 693 -> 454 MB; at 6 GB of input CPU 2702 -> 2763 s, shuffle 33.24 -> 16.92 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 4.94 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 653 -> 450 MB; with hot keys, at 1 GB of input CPU 659 -> 620 s, shuffle 5.49 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.82 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 693 -> 454 MB.

@@ -260,6 +260,7 @@ def row_lineage(pub: DataFrame, resolved: DataFrame, lines: DataFrame, downloads
         F.max_by("link", "downloaded_at").alias("link"), F.max("downloaded_at").alias("downloaded_at"))
     stored = pub.select(*key, ages_array().alias("stored"))
     agree = F.forall(F.zip_with("stored", "counts", lambda s, c: s.isNull() | (s == c)), lambda same: same)
-    return (stored.join(resolved, key, "left").join(fetched, FILE_KEY, "left")
-            .select(*key, *LINE_KEY, "landed_at", F.when(F.col("counts").isNotNull(), agree).alias("counts_match"),
-                    "link", "downloaded_at"))
+    # Compared at once, so that no counts go through the join with the downloads.
+    traced = stored.join(resolved, key, "left").select(
+        *key, *LINE_KEY, "landed_at", F.when(F.col("counts").isNotNull(), agree).alias("counts_match"))
+    return traced.join(fetched, FILE_KEY, "left").select(*traced.columns, "link", "downloaded_at")

@@ -62,6 +62,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             .withColumn("n_fields", F.size("fields")))
 
 
+def dated_files(parsed: DataFrame) -> DataFrame:
+    """Lines of the files whose name opens with a month; lines of others are never loadable.
+
+    Spark applies this to the stored lines, before they are dealt out.
+    """
+    return parsed.where(roc_month_end(F.col("file_name")).isNotNull())
+
+
 def _is_data() -> Column:
     """Data rows: line 2 onward with at least three fields."""
     return (F.col("line_no") >= 2) & (F.col("n_fields") >= 3)

@@ -18,19 +18,21 @@ def _parsed(spark: SparkSession, table_dir: str) -> DataFrame:
     return files.parse_lines(census_lines(spark, table_dir))
 
 
-def _parsed_and_flags(spark: SparkSession, table_dir: str):
+def _parsed_and_flags(spark: SparkSession, table_dir: str, only_dated: bool = False):
     parsed = _parsed(spark, table_dir)
+    parsed = files.dated_files(parsed) if only_dated else parsed
     return parsed, files.file_flags(parsed)
 
 
-def _status(spark: SparkSession, table_dir: str) -> DataFrame:
-    parsed, flags = _parsed_and_flags(spark, table_dir)
+def _status(spark: SparkSession, table_dir: str, only_dated: bool = False) -> DataFrame:
+    parsed, flags = _parsed_and_flags(spark, table_dir, only_dated)
     return files.line_status(files.with_flags(parsed, flags))
 
 
 def cleaned_wide(spark: SparkSession, table_dir: str, with_originals: bool = False) -> DataFrame:
     """Cleaned wide rows (one per loadable line, counts as an array), on request with the lines of repaired files."""
-    return files.clean_rows(_status(spark, table_dir), with_originals)
+    # A repaired file is backed up whatever its name.
+    return files.clean_rows(_status(spark, table_dir, only_dated=not with_originals), with_originals)
 
 
 def scan_monthly_csv(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -199,13 +199,29 @@ def test_files_are_cleaned_once(spark, tables, monkeypatch):
     assert len(calls) == 1
 
 
-def test_lineage_resolves_deliveries_once(spark, tables):
+def save_empty_portal(spark, tables):
     spark.createDataFrame([], "page_id long, dataset_id long, url string, fetched_at timestamp, html string").write.parquet(f"{tables}/portal_pages.parquet")
     spark.createDataFrame([], "url string, requested_at timestamp, status int, content_disposition string").write.parquet(f"{tables}/download_log.parquet")
+
+
+def test_lineage_resolves_deliveries_once(spark, tables):
+    save_empty_portal(spark, tables)
     plan = census.published_row_lineage(spark, tables)._jdf.queryExecution().analyzed().toString()
     assert plan.count("min_by(") == 1
 
 
+def test_lineage_moves_lines_once_and_no_counts_to_the_downloads(spark, tables):
+    save_empty_portal(spark, tables)
+    lineage = census.published_row_lineage(spark, tables)
+    last_join = lineage._jdf.queryExecution().optimizedPlan()
+    while last_join.nodeName() != "Join":
+        last_join = last_join.children().head()
+    columns = last_join.left().output().mkString(" ")
+    assert "counts_match" in columns and "stored" not in columns and "counts#" not in columns
+    lineage.collect()
+    assert "ReusedExchange" in lineage._jdf.queryExecution().executedPlan().toString()
+
+
 def test_newest_dates_of_a_trend_are_found_once(spark):
     rows_in = [(MAY, "甲區", 1), (JUNE, "甲區", 2), (JUNE, "甲區", 3), (JULY, None, 4), (None, "甲區", 5), (MAY, "乙區", 6), (None, None, 7)]
     pub = spark.createDataFrame([(d, r, *[n] * 101) for d, r, n in rows_in], f"date date, region string, {', '.join(f'{c} int' for c in AGE_COLUMNS)}")
@@ -216,15 +232,16 @@ def test_newest_dates_of_a_trend_are_found_once(spark):
 
 
 def test_refresh_backs_up_repaired_files_from_the_same_pass(spark, tmp_path, monkeypatch):
-    # Made-up files: one whose totals were left out, with a byte-order mark, quotes and a note, and one in order.
+    # Made-up files: two whose totals were left out, one of them with a byte-order mark, quotes and a note, and one in order.
     shifted = [list(x) for x in csv_file(1, "11005a.csv", 1, [("甲區", "男", 7, 7), ("乙區", "女", 8, 8)])]
     shifted[0][3], shifted[2][3] = "\ufeff" + shifted[0][3], shifted[2][3].replace("乙區", '"乙區"') + "\r"
     shifted.append([1, "11005a.csv", 4, "註", shifted[0][4]])
-    path = save_tables(spark, tmp_path, [tuple(x) for x in shifted + shifted[:2]] + csv_file(1, "11007.csv", 2, [("甲區", "男", 4000)]))
+    undated = csv_file(2, "x.csv", 3, [("甲區", "男", 9, 9)])
+    path = save_tables(spark, tmp_path, [tuple(x) for x in shifted + shifted[:2]] + undated + csv_file(1, "11007.csv", 2, [("甲區", "男", 4000)]))
     reads, read = [], census.census_lines
     for plans in (census, loads):
         monkeypatch.setattr(plans, "census_lines", lambda *args: reads.append(args) or read(*args))
     assert rows(loads.monthly_refresh(spark, path)) == [(MAY, "乙區", 808, 1), (MAY, "甲區", 707, 1), (JULY, "甲區", 404000, 1)]
     assert len(reads) == 1
     kept = backup.read_backup(spark, loads.backup_path(spark, path))
-    assert rows(kept.select("line_no", "reason", "line")) == [(n, "shift", line) for _, _, n, line, _ in shifted]
+    assert rows(kept.select("file_name", "line_no", "reason", "line")) == [(name, n, "shift", line) for _, name, n, line, _ in shifted + undated]
