duplicate_deliveries: clean only the files that share a key with another file

Symptom: the query shuffled three times as many bytes as it reads and parsed the counts of every landed line, to report on few of them.
Evidence: of 7,129 files, 410 had a (date, region, gender) that another file delivers too; the other files' lines were shuffled, cleaned and hashed all the same.
Fix: a first look at the keys alone lists the files that share one; only their lines are shuffled and cleaned. The list is broadcast only while its stored size is below Spark's limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 565 -> 302 s, shuffle 1.43 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.90 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 672 -> 273 MB; at 6 GB of input CPU 2286 -> 899 s, shuffle 8.72 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 5.44 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 626 -> 436 MB; with hot keys, at 1 GB of input CPU 475 -> 298 s, shuffle 1.43 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.90 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 672 -> 273 MB.

@@ -70,6 +70,26 @@ def dated_files(parsed: DataFrame) -> DataFrame:
     return parsed.where(roc_month_end(F.col("file_name")).isNotNull())
 
 
+def files_sharing_keys(lines: DataFrame) -> DataFrame:
+    """Files (source_id, file_name) with a (date, region, gender) that another file may deliver too.
+
+    The keys are read from the stored lines whatever the file's flags, so some
+    of these rows may turn out not to be loadable; no file is missed.
+    """
+    key = ["date", "region", "gender"]
+    fields = computed_once(clean_line(F.col("line")), split_csv_fields)
+    # As generated rows, the names are worked out once for each line, not again in every test of them.
+    names = F.transform(F.array(fields), lambda f: F.struct(
+        normalize_region(F.get(f, 0)).alias("region"), normalize_gender(F.get(f, 1)).alias("gender")))
+    usable = F.col("region").isNotNull() & F.col("gender").isNotNull() & ~key_is_bad(F.col("region"), F.col("gender"))
+    delivered = (dated_files(lines.where(F.col("line_no") >= 2))
+                 .select(*FILE_KEY, roc_month_end(F.col("file_name")).alias("date"), F.inline(names))
+                 .where(usable).distinct())
+    shared = delivered.groupBy(*key).agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") > 1)
+    # Looked up in a hash table of shared keys, the deliveries of a very common key need not be sorted in one task.
+    return delivered.join(shared.hint("shuffle_hash"), key, "left_semi").select(*FILE_KEY).distinct()
+
+
 def _is_data() -> Column:
     """Data rows: line 2 onward with at least three fields."""
     return (F.col("line_no") >= 2) & (F.col("n_fields") >= 3)

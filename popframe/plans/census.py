@@ -11,28 +11,33 @@ from pyspark.sql import functions as F
 
 from popframe.operators import census_quality as q
 from popframe.operators import files, portal
+from popframe.sinks.tables import written_once
 from popframe.sources.tables import census_lines, download_log, portal_pages, published_population
 
 
-def _parsed(spark: SparkSession, table_dir: str) -> DataFrame:
-    return files.parse_lines(census_lines(spark, table_dir))
+def _parsed(spark: SparkSession, table_dir: str, of_files: DataFrame | None = None) -> DataFrame:
+    lines = census_lines(spark, table_dir)
+    return files.parse_lines(lines if of_files is None else lines.join(of_files, files.FILE_KEY, "left_semi"))
 
 
-def _parsed_and_flags(spark: SparkSession, table_dir: str, only_dated: bool = False):
-    parsed = _parsed(spark, table_dir)
+def _parsed_and_flags(spark: SparkSession, table_dir: str, only_dated: bool = False, of_files: DataFrame | None = None):
+    parsed = _parsed(spark, table_dir, of_files)
     parsed = files.dated_files(parsed) if only_dated else parsed
     return parsed, files.file_flags(parsed)
 
 
-def _status(spark: SparkSession, table_dir: str, only_dated: bool = False) -> DataFrame:
-    parsed, flags = _parsed_and_flags(spark, table_dir, only_dated)
+def _status(spark: SparkSession, table_dir: str, only_dated: bool = False, of_files: DataFrame | None = None) -> DataFrame:
+    parsed, flags = _parsed_and_flags(spark, table_dir, only_dated, of_files)
     return files.line_status(files.with_flags(parsed, flags))
 
 
-def cleaned_wide(spark: SparkSession, table_dir: str, with_originals: bool = False) -> DataFrame:
-    """Cleaned wide rows (one per loadable line, counts as an array), on request with the lines of repaired files."""
+def cleaned_wide(spark: SparkSession, table_dir: str, with_originals: bool = False, of_files: DataFrame | None = None) -> DataFrame:
+    """Cleaned wide rows (one per loadable line, counts as an array), on request with the lines of repaired files.
+
+    ``of_files`` (source_id, file_name) limits them to these files.
+    """
     # A repaired file is backed up whatever its name.
-    return files.clean_rows(_status(spark, table_dir, only_dated=not with_originals), with_originals)
+    return files.clean_rows(_status(spark, table_dir, not with_originals, of_files), with_originals)
 
 
 def scan_monthly_csv(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -84,13 +89,19 @@ def source_freshness(spark: SparkSession, table_dir: str) -> DataFrame:
     return q.source_freshness(flags)
 
 
-def _candidates(spark: SparkSession, table_dir: str) -> DataFrame:
-    return files.candidates(cleaned_wide(spark, table_dir))
+def _candidates(spark: SparkSession, table_dir: str, of_files: DataFrame | None = None) -> DataFrame:
+    return files.candidates(cleaned_wide(spark, table_dir, of_files=of_files))
 
 
 def duplicate_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Keys delivered by several files and whether the deliveries agree."""
-    return q.duplicate_deliveries(_candidates(spark, table_dir))
+    """Keys delivered by several files and whether the deliveries agree.
+
+    Most files repeat no key of another and need not be cleaned.  The list of
+    the others is stored first, so that Spark knows its size: while it is short,
+    the remaining lines leave before they are shuffled.
+    """
+    shared = written_once(files.files_sharing_keys(census_lines(spark, table_dir)), "files_sharing_keys")
+    return q.duplicate_deliveries(_candidates(spark, table_dir, shared))
 
 
 def revision_conflicts(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -245,3 +245,15 @@ def test_refresh_backs_up_repaired_files_from_the_same_pass(spark, tmp_path, mon
     assert len(reads) == 1
     kept = backup.read_backup(spark, loads.backup_path(spark, path))
     assert rows(kept.select("file_name", "line_no", "reason", "line")) == [(name, n, "shift", line) for _, name, n, line, _ in shifted + undated]
+
+
+def test_only_files_sharing_keys_are_cleaned_for_duplicates(spark, tmp_path, monkeypatch):
+    again = csv_file(1, "11007a.csv", 3, [("丙區", "男", 3000), ("", "男", 3000)])
+    lines = (csv_file(1, "11005a.csv", 1, [("甲市", "1", 4000), ("乙區", "女", 5000)]) + csv_file(2, "11005b.csv", 9, [("甲區", "男", 4001)])
+             + csv_file(1, "11006a.csv", 2, [("甲區", "男", 4000)]) + again + again + csv_file(2, "11007b.csv", 4, [("", "男", 3000)])
+             + csv_file(1, "x.csv", 5, [("甲區", "男", 4000)]) + csv_file(2, "y.csv", 5, [("甲區", "男", 4000)]))
+    flags, looked_at = files.file_flags, []
+    monkeypatch.setattr(files, "file_flags", lambda parsed: looked_at.append(parsed) or flags(parsed))
+    got = rows(census.duplicate_deliveries(spark, save_tables(spark, tmp_path, lines)))
+    assert got == [(MAY, "甲區", "男", 2, 2, dt.datetime(2021, 9, 1), dt.datetime(2021, 9, 9))]
+    assert rows(looked_at[0].select("source_id", "file_name").distinct()) == [(1, "11005a.csv"), (2, "11005b.csv")]
